@@ -80,3 +80,14 @@ def encode_delimited(columns: list[Column]) -> Column:
     comma, quote or line break is quoted, with inner quotes doubled.
     """
     return F.to_csv(F.struct(*columns), DELIMITED_OPTIONS)
+
+
+def decode_json_fields(value: Column | str, names: list[str],
+                       keys: list[str] = TXN_JSON_KEYS) -> list[Column]:
+    """Decode only the named transaction fields of a JSON payload.
+
+    Parsing against the fields a job actually uses keeps the JSON parser from
+    materialising the rest of every message.
+    """
+    by_name = dict(zip(TXN_COLUMNS, keys))
+    return decode_json(value, keys=[by_name[n] for n in names], names=names)

@@ -67,11 +67,13 @@ def project_drop_flag(df: DataFrame, amount_as_double: bool = True) -> DataFrame
     return df.select(*cols)
 
 
-def format_report(df: DataFrame, rate: int = CONVERSION_RATE) -> DataFrame:
+def format_report(df: DataFrame, rate: int = CONVERSION_RATE, carry: tuple[str, ...] = ()) -> DataFrame:
     """Derive the report fields: date label, time with seconds, converted amount.
 
     Year, month, city, state and flag pass through unchanged; nothing is
-    padded, trimmed or validated.
+    padded, trimmed or validated.  Columns that are not transaction fields
+    (an id, message coordinates) and the fields named in ``carry`` follow
+    the eight report columns.
     """
     return df.select(
         date_label().alias("Transaction_Date"),
@@ -82,18 +84,19 @@ def format_report(df: DataFrame, rate: int = CONVERSION_RATE) -> DataFrame:
         F.col("Merchant_City"),
         F.col("Merchant_State"),
         F.col("Is_Fraud"),
-        *[F.col(c) for c in df.columns if c not in TXN_COLUMNS],
+        *[F.col(c) for c in df.columns if c not in TXN_COLUMNS or c in carry],
     )
 
 
-def clean_transactions(df: DataFrame, keep_unknown: bool = False, rate: int = CONVERSION_RATE) -> DataFrame:
+def clean_transactions(df: DataFrame, keep_unknown: bool = False, rate: int = CONVERSION_RATE,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned report rows: legitimate transactions, formatted and converted.
 
     The flag filter is written first so the scan (or the JSON decoder) sees it
     before any derived column is computed; extra columns of ``df`` (message
     coordinates, an id) are carried after the eight report columns.
     """
-    return format_report(filter_legitimate(df, keep_unknown=keep_unknown), rate=rate)
+    return format_report(filter_legitimate(df, keep_unknown=keep_unknown), rate=rate, carry=carry)
 
 
 def stamp_ingest_time(df: DataFrame, run_started_at: _dt.datetime) -> DataFrame:
