@@ -23,7 +23,7 @@ from swipeflow.sinks.lakes import start_parquet_stream
 from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_lake, read_table
-from swipeflow.sources.topics import TopicSource, stream_messages, table_topic
+from swipeflow.sources.topics import TopicSource, parallel_topic, stream_messages
 from swipeflow.streaming import alerts, feeds, monitors
 
 _FEED_DDL = ", ".join(
@@ -54,7 +54,7 @@ def _headerless(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _clean(spark: SparkSession, folder: str, keep_unknown: bool, partitioned: bool) -> DataFrame:
     work = fresh_dir(spark, "clean-stream")
-    src = table_topic(folder, topics=(TOPIC_JSON,), fail_on_data_loss=False)
+    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,), fail_on_data_loss=False)
     drain(feeds.start_clean_stream(spark, src, f"{work}/lake", f"{work}/checkpoint",
                                    keep_unknown=keep_unknown, partitioned=partitioned,
                                    trigger="availableNow"))
@@ -79,7 +79,7 @@ def clean_transactions_keep_unknown(spark: SparkSession, folder: str) -> DataFra
 def delimited_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-column headerless feed built from the delimited topic."""
     work = fresh_dir(spark, "delimited-feed")
-    src = table_topic(folder, topics=(TOPIC_DELIMITED,))
+    src = parallel_topic(spark, folder, topics=(TOPIC_DELIMITED,))
     drain(feeds.start_delimited_feed(spark, src, f"{work}/feed", f"{work}/checkpoint",
                                      trigger="availableNow"))
     return _headerless(spark, f"{work}/feed", _FEED_DDL)
@@ -88,7 +88,7 @@ def delimited_feed(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud-only headerless feed built from the JSON topic."""
     work = fresh_dir(spark, "fraud-feed")
-    src = table_topic(folder, topics=(TOPIC_JSON,), starting_offsets="latest")
+    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,), starting_offsets="latest")
     drain(feeds.start_fraud_feed(spark, src, f"{work}/feed", f"{work}/checkpoint", trigger="availableNow"))
     return _headerless(spark, f"{work}/feed", text_struct(TXN_COLUMNS))
 
@@ -96,7 +96,7 @@ def fraud_feed(spark: SparkSession, folder: str) -> DataFrame:
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-null JSON-topic payload, archived as one text line."""
     work = fresh_dir(spark, "raw-archive")
-    src = table_topic(folder, topics=(TOPIC_JSON,))
+    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,))
     drain(feeds.start_raw_archive(spark, src, f"{work}/archive", f"{work}/checkpoint",
                                   trigger="availableNow"))
     return spark.read.text(f"{work}/archive").select(F.col("value").alias("line"))
@@ -105,7 +105,7 @@ def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 def merchant_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The six-column merchant feed built from the spaced-key topic."""
     work = fresh_dir(spark, "merchant-feed")
-    src = table_topic(folder, topics=("card-txn-spaced",))
+    src = parallel_topic(spark, folder, topics=("card-txn-spaced",))
     drain(feeds.start_merchant_feed(spark, src, f"{work}/feed", f"{work}/checkpoint",
                                     trigger="availableNow"))
     return (
@@ -119,7 +119,8 @@ def publish_clean_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the source table as JSON messages, then clean them as the stream does."""
     work = fresh_dir(spark, "roundtrip")
     rows = read_table(spark, table_path(folder, "card_txn"))
-    publish_to_files(json_messages(rows, TOPIC_JSON), f"{work}/topic/run-0")
+    publish_to_files(json_messages(rows, TOPIC_JSON), f"{work}/topic/run-0",
+                     partitions=spark.sparkContext.defaultParallelism)
     src = TopicSource(topics=(TOPIC_JSON,), path=f"{work}/topic/run-0")
     drain(feeds.start_clean_stream(spark, src, f"{work}/lake", f"{work}/checkpoint", trigger="availableNow"))
     return _report_rows(spark, f"{work}/lake")
@@ -128,7 +129,7 @@ def publish_clean_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_alerts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud alert table after merging every fraud-flagged JSON message."""
     work = fresh_dir(spark, "fraud-alerts")
-    src = table_topic(folder, topics=(TOPIC_JSON,))
+    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,))
     drain(alerts.start_alert_merge(spark, src, f"{work}/alerts", f"{work}/checkpoint", trigger="availableNow"))
     return alerts.read_alerts(spark, f"{work}/alerts")
 
@@ -136,7 +137,7 @@ def fraud_alerts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def _monitor(spark: SparkSession, folder: str, build, keys: list[str], label: str,
              topics: tuple[str, ...] = ()) -> DataFrame:
     work = fresh_dir(spark, label)
-    stream = stream_messages(spark, table_topic(folder, topics=topics))
+    stream = stream_messages(spark, parallel_topic(spark, folder, topics=topics))
     drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", trigger="availableNow"))
     return read_result_log(spark, f"{work}/result", keys)
 
@@ -181,7 +182,7 @@ def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     still joins (or merges) the session it belongs to.
     """
     work = fresh_dir(spark, "card-sessions")
-    stream = monitors.card_events(stream_messages(spark, table_topic(folder, topics=(TOPIC_JSON,))))
+    stream = monitors.card_events(stream_messages(spark, parallel_topic(spark, folder, topics=(TOPIC_JSON,))))
     drain(start_parquet_stream(stream, f"{work}/events", f"{work}/checkpoint", trigger="availableNow"))
     return card_sessions(spark.read.parquet(f"{work}/events"))
 

@@ -22,7 +22,10 @@ class TopicSource:
 
     ``brokers`` set means Kafka (``topics`` subscribed by name); otherwise
     ``path`` is a folder (or a folder plus ``file_glob``) of Parquet files in
-    Kafka's row shape, and ``topics`` filters the rows.
+    Kafka's row shape, and ``topics`` filters the rows.  ``spread`` asks for
+    at least that many parallel tasks per micro-batch: Kafka splits offset
+    ranges (``minPartitions``); files, which split no finer than a row
+    group, are redistributed round-robin before any decoding.
     """
 
     topics: tuple[str, ...] = ()
@@ -33,6 +36,7 @@ class TopicSource:
     fail_on_data_loss: bool = True
     max_per_trigger: int | None = None
     min_partitions: int | None = None
+    spread: int | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
 
     def kafka_reader_options(self) -> dict[str, str]:
@@ -45,8 +49,8 @@ class TopicSource:
         }
         if self.max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(self.max_per_trigger)
-        if self.min_partitions:
-            opts["minPartitions"] = str(self.min_partitions)
+        if self.min_partitions or self.spread:
+            opts["minPartitions"] = str(self.min_partitions or self.spread)
         opts.update(self.kafka_options)
         return opts
 
@@ -57,6 +61,11 @@ def table_topic(folder: str, table: str = "txn_messages", topics: tuple[str, ...
     return TopicSource(topics=topics, path=folder, file_glob=f"{table}.parquet", **kwargs)
 
 
+def parallel_topic(spark: SparkSession, folder: str, topics: tuple[str, ...] = (), **kwargs) -> TopicSource:
+    """:func:`table_topic` spread over the session's default parallelism."""
+    return table_topic(folder, topics=topics, spread=spark.sparkContext.defaultParallelism, **kwargs)
+
+
 def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Messages as a streaming DataFrame, from Kafka or from the file stand-in.
 
@@ -73,6 +82,8 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     df = reader.parquet(source.path)
     if source.topics:
         df = df.where(F.col("topic").isin(*source.topics))
+    if source.spread:
+        df = df.repartition(source.spread)
     return df
 
 
