@@ -161,8 +161,10 @@ def top_users_by_month(df: DataFrame, k: int = 3) -> DataFrame:
         .groupBy("year", "month", F.col("User").alias("user"))
         .agg(F.coalesce(F.sum("d"), F.lit(0.0)).alias("spend"))
     )
-    ranked = top_k_per_group(spend, ["year", "month"], [F.col("spend").desc(), F.col("user").asc()],
-                             k, spread_col="user")
+    # Catalyst keeps only the best k rows per month in each task before the
+    # shuffle (a partial window group limit), so a month's ranking never
+    # sees more than k rows per upstream task.
+    ranked = top_k_per_group(spend, ["year", "month"], [F.col("spend").desc(), F.col("user").asc()], k)
     return ranked.select("year", "month", F.col("rank").cast("int"), "user", "spend")
 
 

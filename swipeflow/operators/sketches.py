@@ -6,7 +6,7 @@ builds a sketch of its rows and only sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import dollars, int_field
@@ -43,15 +43,12 @@ def heavy_hitter_merchants(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants holding at least ``share`` of all rows, with their counts.
 
     Counts are exact: they are combined map-side, so the shuffle carries one
-    row per merchant per task.  The total is summed over the per-merchant
-    table, whose size is the number of distinct merchants, not of rows.
+    row per merchant per task.  The row total is counted first, as its own
+    small job (Parquet answers it from file footers), and enters the filter
+    as a literal.
     """
+    total = df.count()
     counts = df.groupBy(F.col("Merchant_Name").alias("merchant_name")).agg(
         F.count(F.lit(1)).alias("est_txns")
     )
-    total = F.sum("est_txns").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("merchant_name").isNotNull() & (F.col("est_txns") >= F.col("_n") * share))
-        .select("merchant_name", "est_txns")
-    )
+    return counts.where(F.col("merchant_name").isNotNull() & (F.col("est_txns") >= F.lit(total * share)))

@@ -161,3 +161,36 @@ def test_stream_plans_keep_only_needed_fields(spark, small):
     plan = feeds.cleaned_messages(m)._jdf.queryExecution().optimizedPlan().toString()
     assert "Use_Chip" not in plan and "Zip" not in plan
     assert all(c in TXN_COLUMNS for c in feeds.REPORT_FIELDS)
+
+
+def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
+    out = []
+    for key in sorted({(u, c) for u, c, _ in rows}):
+        times = sorted(t for u, c, t in rows if (u, c) == key)
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > gap:
+                out.append((*key, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        out.append((*key, start, prev, n))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("slice_hours", [1, 3, 24])
+def test_sessions_match_brute_force_on_random_uses(spark, slice_hours):
+    import random
+    rnd = random.Random(slice_hours)
+    base = dt.datetime(2002, 12, 31, 20, 0)
+    rows = []
+    for card in range(6):
+        t = base
+        for _ in range(rnd.randint(1, 120)):
+            t = t + dt.timedelta(minutes=rnd.choice([0, 1, 5, 29, 30, 31, 45, 90, 600]))
+            rows.append(("u" + str(card % 3), str(card), t))
+    df = spark.createDataFrame(rows, "user string, card string, event_time timestamp_ntz")
+    got = sorted((r.user, r.card, r.session_start, r.session_end, r.uses)
+                 for r in card_sessions(df, slice_hours=slice_hours).collect())
+    assert got == _brute_sessions(rows)
