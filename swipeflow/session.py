@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Private folders of local sessions started without the setting, by application.
+_LOCAL_FALLBACK: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
@@ -23,18 +26,19 @@ def shared_dir(spark: SparkSession) -> str:
     Raises on a cluster session where the setting is missing: a folder local
     to the driver would not be visible to executors.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; set it to a folder every executor can reach"
         )
-    local = tempfile.mkdtemp(prefix="swipeflow-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL_FALLBACK:
+        _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="swipeflow-")
+        sc.setCheckpointDir(_LOCAL_FALLBACK[app])
+    return _LOCAL_FALLBACK[app]
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

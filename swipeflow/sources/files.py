@@ -27,19 +27,21 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
-def read_headered_csv(spark: SparkSession, path: str, columns: list[str] = TXN_COLUMNS) -> DataFrame:
+def read_headered_csv(spark: SparkSession, path: str, columns: list[str] = TXN_COLUMNS,
+                      header_names: list[str] | None = None) -> DataFrame:
     """The source feed: headered CSV, every field text, empty cells as ``""``.
 
-    The header must name the expected columns in order (a mismatch raises
-    rather than binding values to the wrong fields).
+    Fields bind by position to ``columns``.  When ``header_names`` is given,
+    each file's header must carry exactly those names in order, and a file
+    whose header disagrees raises instead of binding values to the wrong
+    fields.
     """
-    df = (
-        spark.read.schema(text_struct(columns))
-        .options(**LAKE_CSV_OPTIONS)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    reader = spark.read.options(**LAKE_CSV_OPTIONS).option("header", True)
+    if header_names is not None:
+        df = reader.schema(text_struct(header_names)).option("enforceSchema", False).csv(path)
+        df = df.toDF(*columns)
+    else:
+        df = reader.schema(text_struct(columns)).csv(path)
     return df.fillna("")
 
 
