@@ -18,7 +18,7 @@ from swipeflow.schemas import TOPIC_JSON, TXN_COLUMNS
 from swipeflow.streaming.feeds import cleaned_messages
 
 # Relative standard deviation asked of the distinct-payload estimate.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 
 
 def _count_if(cond) -> F.Column:
