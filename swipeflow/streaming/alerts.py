@@ -3,10 +3,18 @@
 Alerts are keyed by message coordinates (topic, partition, offset).  Each
 micro-batch is deduplicated, stripped of keys the table already holds, and
 appended; a replayed batch or an overlapping re-run therefore adds nothing.
+
+The table is partitioned by topic and topic partition, and the existing keys
+a batch is checked against are read only from the partitions the batch
+touches and only from its lowest offset on (Parquet skips the older row
+groups by their offset statistics), so a merge costs the size of the batch,
+not of the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,11 +41,23 @@ def fraud_alerts(messages: DataFrame) -> DataFrame:
 def merge_alerts(alerts: DataFrame, table: str) -> None:
     """Insert alerts whose key the table does not hold yet."""
     spark = alerts.sparkSession
-    new = alerts.dropDuplicates(ALERT_KEYS)
-    if paths.exists(spark, table):
-        held = spark.read.parquet(table).select(*ALERT_KEYS)
-        new = new.join(held, ALERT_KEYS, "left_anti")
-    new.write.mode("append").partitionBy("topic").parquet(table)
+    batch = alerts.dropDuplicates(ALERT_KEYS).persist()
+    new = batch
+    try:
+        if paths.exists(spark, table):
+            # One row per topic partition in the batch: a few hundred at most.
+            starts = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo")).collect()
+            if starts:
+                scope = reduce(lambda a, b: a | b, [
+                    (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                    & (F.col("offset") >= r["lo"])
+                    for r in starts
+                ])
+                held = spark.read.parquet(table).where(scope).select(*ALERT_KEYS)
+                new = new.join(held, ALERT_KEYS, "left_anti")
+        new.write.mode("append").partitionBy("topic", "partition").parquet(table)
+    finally:
+        batch.unpersist()
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
