@@ -231,3 +231,31 @@ def amount_outliers_per_card(df: DataFrame, threshold: float = 4.0, min_rows: in
     return joined.select(
         "User", "Card", "Year", "Month", "Day", "Time", "Amount", "Merchant_Name", z.alias("z"),
     ).where(F.abs(F.col("z")) > threshold)
+
+
+def card_merchant_novelty(df: DataFrame) -> DataFrame:
+    """Per card and month: uses, and merchants the card used for the first time.
+
+    A (card, merchant) pair is new in the month of its earliest event time;
+    rows without a readable event time or merchant name are counted in
+    ``uses`` but cannot introduce a merchant.  Both sides are aggregations
+    keyed by card and month, joined once.
+    """
+    et = event_time()
+    rows = df.select("User", "Card", "Merchant_Name", et.alias("et"))
+    month_key = [F.year("et").alias("year"), F.month("et").alias("month")]
+    uses = rows.where(F.col("et").isNotNull()).groupBy(
+        F.col("User").alias("user"), F.col("Card").alias("card"), *month_key
+    ).agg(F.count(F.lit(1)).alias("uses"))
+    firsts = (
+        rows.where(F.col("et").isNotNull() & F.col("Merchant_Name").isNotNull())
+        .groupBy("User", "Card", "Merchant_Name").agg(F.min("et").alias("et"))
+        .groupBy(F.col("User").alias("user"), F.col("Card").alias("card"), *month_key)
+        .agg(F.count(F.lit(1)).alias("new_merchants"))
+    )
+    joined = uses.join(firsts, ["user", "card", "year", "month"], "left")
+    return joined.select(
+        "user", "card", "year", "month", "uses",
+        F.coalesce("new_merchants", F.lit(0)).cast("long").alias("new_merchants"),
+        (F.coalesce("new_merchants", F.lit(0)) / F.col("uses")).alias("new_share"),
+    )

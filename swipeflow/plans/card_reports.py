@@ -305,3 +305,27 @@ SELECT "Merchant_Name" AS merchant_name, count(DISTINCT {_CITY_NORM}) AS cities,
 FROM card_txn WHERE "Merchant_Name" IS NOT NULL GROUP BY 1
 HAVING count(DISTINCT {_CITY_NORM}) >= 2
 """
+
+
+def card_merchant_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    return ca.card_merchant_novelty(
+        _txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Time", "Merchant_Name"])
+    )
+
+
+CARD_MERCHANT_NOVELTY_SQL = f"""
+WITH r AS (SELECT "User", "Card", "Merchant_Name", {_EVENT_TIME} AS et FROM card_txn),
+u AS (
+  SELECT "User" AS "user", "Card" AS card, year(et) AS year, month(et) AS month, count(*) AS uses
+  FROM r WHERE et IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+f AS (
+  SELECT "User" AS "user", "Card" AS card, year(et) AS year, month(et) AS month, count(*) AS new_merchants
+  FROM (SELECT "User", "Card", "Merchant_Name", min(et) AS et FROM r
+        WHERE et IS NOT NULL AND "Merchant_Name" IS NOT NULL GROUP BY 1, 2, 3)
+  GROUP BY 1, 2, 3, 4
+)
+SELECT u."user", u.card, u.year, u.month, u.uses, coalesce(f.new_merchants, 0) AS new_merchants,
+       coalesce(f.new_merchants, 0) / u.uses AS new_share
+FROM u LEFT JOIN f ON u."user" = f."user" AND u.card = f.card AND u.year = f.year AND u.month = f.month
+"""

@@ -27,6 +27,7 @@ CASES = [
     (cr.profile_card_txn, cr.PROFILE_CARD_TXN_SQL),
     (cr.city_spelling_variants, cr.CITY_SPELLING_VARIANTS_SQL),
     (cr.merchant_location_conflicts, cr.MERCHANT_LOCATION_CONFLICTS_SQL),
+    (cr.card_merchant_novelty, cr.CARD_MERCHANT_NOVELTY_SQL),
 ]
 
 
