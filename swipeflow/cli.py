@@ -20,7 +20,9 @@ from swipeflow.sinks import jdbc
 from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files, publish_to_kafka
 from swipeflow.sources.files import read_headered_csv, read_lake
 from swipeflow.sources.topics import TopicSource
+from swipeflow.operators.quality import validate_transactions, write_invalid_rows
 from swipeflow.streaming import alerts, feeds
+from swipeflow.streaming.quarantine import start_quarantine_stream
 
 
 def _source(args, default_topic: str, starting: str = "earliest", fail_on_loss: bool = True) -> TopicSource:
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
                             ("fraud-feed", "fraud-only feed of new messages"),
                             ("raw-archive", "archive payloads as text lines"),
                             ("fraud-alerts", "merge fraud alerts into a table"),
-                            ("score-stream", "score messages with a stored model")):
+                            ("score-stream", "score messages with a stored model"),
+                            ("quarantine", "set unreadable messages aside with their reason")):
         p = sub.add_parser(name, help=help_text)
         _stream_args(p, "--out")
         if name == "score-stream":
@@ -93,6 +96,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--files", type=int, default=1)
 
+    p = sub.add_parser("validate", help="write source rows that fail a format check to a folder")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("train-model", help="train the fraud classifier on a headered CSV file")
     p.add_argument("--csv", required=True)
     p.add_argument("--model", required=True)
@@ -128,6 +135,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "score-stream":
         query = models.start_scoring_stream(spark, _source(args, TOPIC_JSON), args.model, args.out,
                                             args.checkpoint, trigger=args.trigger)
+    elif args.command == "quarantine":
+        query = start_quarantine_stream(spark, _source(args, TOPIC_JSON), args.out, args.checkpoint,
+                                        trigger=args.trigger)
+    elif args.command == "validate":
+        write_invalid_rows(validate_transactions(read_headered_csv(spark, args.csv)), args.out)
     elif args.command == "publish":
         rows = read_headered_csv(spark, args.csv)
         topic = args.topic or (TOPIC_DELIMITED if args.delimited else TOPIC_JSON)

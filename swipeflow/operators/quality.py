@@ -104,3 +104,13 @@ def merchant_location_conflicts(df: DataFrame) -> DataFrame:
              F.count(F.lit(1)).alias("rows"))
         .where(F.col("cities") >= 2)
     )
+
+
+def write_invalid_rows(validated: DataFrame, path: str) -> None:
+    """Append rows that fail any check, with their problems, to a quarantine folder (Parquet)."""
+    validated.where(~F.col("valid")).write.mode("append").parquet(path)
+
+
+def write_sides(rows: DataFrame, path: str) -> None:
+    """Write each side of the fraud split to its own folder, ``side=fraud`` and ``side=not_fraud``."""
+    split_by_fraud_flag(rows).write.mode("overwrite").partitionBy("side").parquet(path)

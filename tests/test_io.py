@@ -84,3 +84,30 @@ def test_publish_then_decode_round_trips(spark, small, scratch):
     assert msgs.select("partition").distinct().count() == 3
     assert msgs.count() == msgs.select("partition", "offset").distinct().count() == rows.count()
     assert cleaned_messages(msgs).count() == rows.where(F.col("Is_Fraud") == "No").count()
+
+
+def test_quarantine_and_clean_streams_split_the_topic(spark, small, scratch):
+    from swipeflow.operators.messages import quarantine_reasons, readable_messages
+    from swipeflow.plans.streams import drain
+    from swipeflow.streaming.quarantine import start_quarantine_stream, start_readable_clean_stream
+    src = TopicSource(topics=("card-txn", "card-txn-spaced"), path=small, file_glob="txn_messages.parquet")
+    drain(start_quarantine_stream(spark, src, f"{scratch}/q", f"{scratch}/qck", trigger="availableNow"))
+    json_src = TopicSource(topics=("card-txn",), path=small, file_glob="txn_messages.parquet")
+    drain(start_readable_clean_stream(spark, json_src, f"{scratch}/lake", f"{scratch}/lck", trigger="availableNow"))
+    m = spark.read.parquet(f"{small}/txn_messages.parquet").where(F.col("topic").isin("card-txn", "card-txn-spaced"))
+    bad = spark.read.parquet(f"{scratch}/q")
+    assert bad.count() == quarantine_reasons(m).count()
+    assert bad.count() + readable_messages(m).count() == m.count()
+    assert spark.read.csv(f"{scratch}/lake", header=True).count() > 0
+
+
+def test_invalid_rows_and_sides_are_written(spark, small, scratch):
+    from swipeflow.operators.quality import validate_transactions, write_invalid_rows, write_sides
+    rows = spark.read.parquet(f"{small}/card_txn.parquet")
+    checked = validate_transactions(rows)
+    write_invalid_rows(checked, f"{scratch}/invalid")
+    assert spark.read.parquet(f"{scratch}/invalid").count() == checked.where(~F.col("valid")).count()
+    write_sides(rows, f"{scratch}/sides")
+    fraud = spark.read.parquet(f"{scratch}/sides/side=fraud").count()
+    other = spark.read.parquet(f"{scratch}/sides/side=not_fraud").count()
+    assert fraud + other == rows.count() and fraud == rows.where(F.col("Is_Fraud") == "Yes").count()
