@@ -48,3 +48,8 @@ def count_files(spark: SparkSession, path: str, suffix: str = "") -> int:
         return 0
     names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
     return sum(1 for n in names if not n.startswith(("_", ".")) and n.endswith(suffix))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

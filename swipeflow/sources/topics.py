@@ -8,12 +8,13 @@ needs the ``spark-sql-kafka-0-10`` package on the cluster's class path.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeflow.schemas import MESSAGE
+from swipeflow.sinks.paths import is_file
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,15 @@ def parallel_topic(spark: SparkSession, folder: str, topics: tuple[str, ...] = (
     return table_topic(folder, topics=topics, spread=spark.sparkContext.defaultParallelism, **kwargs)
 
 
+def _folder_form(spark: SparkSession, source: TopicSource) -> TopicSource:
+    # A file stream watches a folder; a single file is watched as its folder
+    # filtered to that file name.
+    if source.file_glob is None and source.path and is_file(spark, source.path):
+        folder, _, name = source.path.rstrip("/").rpartition("/")
+        return replace(source, path=folder, file_glob=name)
+    return source
+
+
 def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Messages as a streaming DataFrame, from Kafka or from the file stand-in.
 
@@ -74,6 +84,7 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     """
     if source.brokers:
         return spark.readStream.format("kafka").options(**source.kafka_reader_options()).load()
+    source = _folder_form(spark, source)
     reader = spark.readStream.schema(MESSAGE)
     if source.file_glob:
         reader = reader.option("pathGlobFilter", source.file_glob)
