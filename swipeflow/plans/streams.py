@@ -138,7 +138,8 @@ def _monitor(spark: SparkSession, folder: str, build, keys: list[str], label: st
              topics: tuple[str, ...] = ()) -> DataFrame:
     work = fresh_dir(spark, label)
     stream = stream_messages(spark, parallel_topic(spark, folder, topics=topics))
-    drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", trigger="availableNow"))
+    drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", trigger="availableNow",
+                           state_partitions=spark.sparkContext.defaultParallelism))
     return read_result_log(spark, f"{work}/result", keys)
 
 

@@ -9,6 +9,8 @@ current result as the newest row of every key.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,28 @@ from swipeflow.sinks.lakes import SinkGuardError, trigger_options
 EPOCH = "epoch"
 
 
+@contextmanager
+def _shuffle_partitions(spark, n: int | None):
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_result_log(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                     output_mode: str = "update") -> StreamingQuery:
-    """Run a streaming aggregation into a keyed result log at ``path``."""
+                     output_mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
+    """Run a streaming aggregation into a keyed result log at ``path``.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    query first starts (the checkpoint keeps it for every restart): size it
+    to the expected number of keys, not to the batch size.
+    """
     spark = df.sparkSession
     if paths.list_dirs(spark, path) and not paths.exists(spark, f"{checkpoint.rstrip('/')}/commits"):
         raise SinkGuardError(f"result log {path} has batches but checkpoint {checkpoint} is new")
@@ -30,13 +51,14 @@ def start_result_log(df: DataFrame, path: str, checkpoint: str, trigger: str | N
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/{EPOCH}={epoch_id}")
 
-    return (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(write_epoch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(trigger))
-        .start()
-    )
+    with _shuffle_partitions(spark, state_partitions):
+        return (
+            df.writeStream.outputMode(output_mode)
+            .foreachBatch(write_epoch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger))
+            .start()
+        )
 
 
 def read_result_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
