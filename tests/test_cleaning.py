@@ -15,6 +15,7 @@ from tests.oracle import assert_same
 
 
 def _txn(spark, rows):
+    # Rows built here are made up for the tests; unnamed fields are null.
     full = [tuple(r.get(c) for c in TXN_COLUMNS) for r in rows]
     return spark.createDataFrame(full, ", ".join(f"`{c}` string" for c in TXN_COLUMNS))
 

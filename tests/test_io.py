@@ -39,6 +39,7 @@ def test_headered_csv_with_wrong_header_is_rejected(spark, scratch):
 
 
 def test_lake_round_trip_keeps_empty_text_apart_from_null(spark, scratch):
+    # Report lines made up for the test: padded city, empty state, null amount.
     rows = [("1/9/2002", "2002", "9", "6:21:00", "3218160.0", " La Verne ", "", "No"),
             ("9/2002", None, "9", "00", None, "ONLINE", None, "No")]
     df = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in

@@ -128,6 +128,7 @@ def test_alert_merge_is_idempotent(spark, small, scratch):
 
 
 def test_sessions_match_brute_force(spark):
+    # Card uses made up for the test.
     base = dt.datetime(2002, 9, 1, 23, 0)
     minutes = [0, 20, 45, 80, 81, 81, 200, 230, 262, 2000]  # spans midnight and several slices
     rows = [("1", "0", base + dt.timedelta(minutes=m)) for m in minutes]
@@ -181,6 +182,7 @@ def _brute_sessions(rows, gap=dt.timedelta(minutes=30)):
 
 @pytest.mark.parametrize("slice_hours", [1, 3, 24])
 def test_sessions_match_brute_force_on_random_uses(spark, slice_hours):
+    # Random card uses made up for the test, with gaps on both sides of 30 minutes.
     import random
     rnd = random.Random(slice_hours)
     base = dt.datetime(2002, 12, 31, 20, 0)
