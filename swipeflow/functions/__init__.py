@@ -20,6 +20,7 @@ from swipeflow.functions.fields import (
 from swipeflow.functions.payloads import (
     decode_delimited,
     decode_json,
+    decode_json_fields,
     encode_delimited,
     encode_json,
     payload_text,
@@ -30,6 +31,7 @@ __all__ = [
     "date_label",
     "decode_delimited",
     "decode_json",
+    "decode_json_fields",
     "dollars",
     "encode_delimited",
     "encode_json",

@@ -8,7 +8,7 @@ to do with them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeflow.schemas import TXN_COLUMNS, TXN_JSON_KEYS, text_struct
@@ -25,26 +25,27 @@ DELIMITED_OPTIONS = {
     "nullValue": "",
 }
 
-_DELIMITED_DDL = ", ".join(f"`{c}` STRING" for c in TXN_COLUMNS)
-
-
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes decoded as UTF-8 text (null stays null)."""
     v = F.col(value) if isinstance(value, str) else value
     return v.cast("string")
 
 
-def decode_json(value: Column | str = "value", keys: list[str] = TXN_JSON_KEYS,
-                names: list[str] = TXN_COLUMNS) -> list[Column]:
-    """Decode a JSON payload into one text column per transaction field.
+def decode_json(df: DataFrame, value: str = "value", keys: list[str] = TXN_JSON_KEYS,
+                names: list[str] = TXN_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode a JSON payload column into one text column per transaction field.
 
     ``keys`` are the JSON keys to bind, matched exactly (case counts), in the
-    order of the output ``names``.  A JSON number or boolean is kept as its
-    text; a missing key gives null; malformed, empty or null payloads give
-    null in every field.  Returns the columns, ready for ``select``.
+    order of the output ``names``; the ``keep`` columns come first.  A JSON
+    number or boolean is kept as its text; a missing key gives null;
+    malformed, empty or null payloads give null in every field.
+
+    The payload is parsed once into a struct in its own projection, and the
+    fields are read from that struct: reading fields straight off the parser
+    would make the optimizer split it into one parse per field.
     """
-    parsed = F.from_json(payload_text(value), text_struct(keys))
-    return [parsed.getField(k).alias(n) for k, n in zip(keys, names)]
+    parsed = df.select(*keep, F.from_json(payload_text(value), text_struct(keys)).alias("_json"))
+    return parsed.select(*keep, *[F.col("_json").getField(k).alias(n) for k, n in zip(keys, names)])
 
 
 def encode_json(columns: list[str] = TXN_COLUMNS, keys: list[str] = TXN_JSON_KEYS,
@@ -61,16 +62,17 @@ def encode_json(columns: list[str] = TXN_COLUMNS, keys: list[str] = TXN_JSON_KEY
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def decode_delimited(value: Column | str = "value", names: list[str] = TXN_COLUMNS) -> list[Column]:
-    """Split a comma-separated payload into positional text fields.
+def decode_delimited(df: DataFrame, value: str = "value", names: list[str] = TXN_COLUMNS,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split a comma-separated payload column into positional text fields.
 
     Quoted fields may hold commas and doubled quotes; missing trailing fields
     and empty fields are null; extra fields are ignored; a null payload gives
-    null in every field.
+    null in every field.  Parsed once per row, like :func:`decode_json`.
     """
     ddl = ", ".join(f"`{c}` STRING" for c in names)
-    parsed = F.from_csv(payload_text(value), ddl, DELIMITED_OPTIONS)
-    return [parsed.getField(n).alias(n) for n in names]
+    parsed = df.select(*keep, F.from_csv(payload_text(value), ddl, DELIMITED_OPTIONS).alias("_csv"))
+    return parsed.select(*keep, *[F.col("_csv").getField(n).alias(n) for n in names])
 
 
 def encode_delimited(columns: list[Column]) -> Column:
@@ -82,12 +84,12 @@ def encode_delimited(columns: list[Column]) -> Column:
     return F.to_csv(F.struct(*columns), DELIMITED_OPTIONS)
 
 
-def decode_json_fields(value: Column | str, names: list[str],
-                       keys: list[str] = TXN_JSON_KEYS) -> list[Column]:
+def decode_json_fields(df: DataFrame, names: list[str], value: str = "value",
+                       keep: tuple[str, ...] = (), keys: list[str] = TXN_JSON_KEYS) -> DataFrame:
     """Decode only the named transaction fields of a JSON payload.
 
     Parsing against the fields a job actually uses keeps the JSON parser from
     materialising the rest of every message.
     """
     by_name = dict(zip(TXN_COLUMNS, keys))
-    return decode_json(value, keys=[by_name[n] for n in names], names=names)
+    return decode_json(df, value, keys=[by_name[n] for n in names], names=names, keep=keep)

@@ -32,9 +32,8 @@ ALERT_FIELDS = ["User", "Card", "Merchant_Name", "Amount"]
 
 def fraud_alerts(messages: DataFrame) -> DataFrame:
     """Coordinates, broker time and four decoded fields of messages flagged ``Yes``."""
-    decoded = messages.where(F.col("topic") == TOPIC_JSON).select(
-        *ALERT_KEYS, "timestamp", *decode_json_fields("value", ALERT_FIELDS + ["Is_Fraud"])
-    )
+    decoded = decode_json_fields(messages.where(F.col("topic") == TOPIC_JSON), ALERT_FIELDS + ["Is_Fraud"],
+                                 keep=(*ALERT_KEYS, "timestamp"))
     return decoded.where(is_fraud()).select(*ALERT_KEYS, "timestamp", *ALERT_FIELDS)
 
 

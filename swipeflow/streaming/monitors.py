@@ -38,9 +38,7 @@ def topic_window_counts(messages: DataFrame, width: str = "10 minutes") -> DataF
 
 def fraud_share_hourly(messages: DataFrame) -> DataFrame:
     """Per broker hour: all, fraud, legitimate and unreadable JSON messages."""
-    decoded = messages.where(F.col("topic") == TOPIC_JSON).select(
-        "timestamp", *decode_json("value")
-    )
+    decoded = decode_json(messages.where(F.col("topic") == TOPIC_JSON), keep=("timestamp",))
     unreadable = F.coalesce(*[F.col(c) for c in TXN_COLUMNS]).isNull()
     out = decoded.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -109,9 +107,8 @@ def first_payloads(messages: DataFrame) -> DataFrame:
 
 def card_events(messages: DataFrame) -> DataFrame:
     """(user, card, event time) of every JSON message with a readable card and time."""
-    decoded = messages.where(F.col("topic") == TOPIC_JSON).select(
-        *decode_json_fields("value", ["User", "Card", "Year", "Month", "Day", "Time"])
-    )
+    decoded = decode_json_fields(messages.where(F.col("topic") == TOPIC_JSON),
+                                 ["User", "Card", "Year", "Month", "Day", "Time"])
     return decoded.select(
         F.col("User").alias("user"), F.col("Card").alias("card"), event_time().alias("event_time")
     ).where(F.col("user").isNotNull() & F.col("card").isNotNull() & F.col("event_time").isNotNull())
