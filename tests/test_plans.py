@@ -60,3 +60,11 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_aggregations_combine_before_the_shuffle(spark, small):
     plan = _plan(card_reports.fraud_rate_by_merchant(spark, small))
     assert "partial_count" in plan
+
+
+def test_payloads_are_parsed_once_per_projection(spark, small):
+    msgs = spark.read.parquet(f"{small}/txn_messages.parquet")
+    for df in (msg_ops.decode_json_messages(msgs), feeds.fraud_rows(msgs), msg_ops.decode_delimited_messages(msgs)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        parses = plan.count("from_json(") + plan.count("from_csv(")
+        assert parses <= 2, plan
