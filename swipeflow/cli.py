@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +96,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--files", type=int, default=1)
+    p.add_argument("--every", type=float, default=None, help="repeat every this many seconds")
+
+    p = sub.add_parser("compact-report", help="merge each report-lake folder into one file")
+    p.add_argument("--source", required=True)
+    p.add_argument("--target", required=True)
 
     p = sub.add_parser("validate", help="write source rows that fail a format check to a folder")
     p.add_argument("--csv", required=True)
@@ -157,7 +163,13 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_lake(spark, args.lake, partition_columns=("Year", "Month") if args.partitioned else ())
         loads.replace_report_period(spark, lines, target, args.year, args.month)
     elif args.command == "compact":
-        loads.compact_csv_folder(spark, args.source, args.target, FRAUD_LAKE_DDL, files=args.files)
+        while True:
+            loads.compact_csv_folder(spark, args.source, args.target, FRAUD_LAKE_DDL, files=args.files)
+            if not args.every:
+                break
+            time.sleep(args.every)
+    elif args.command == "compact-report":
+        loads.compact_report_lake_folder(spark, args.source, args.target)
     elif args.command == "train-model":
         fm.save_model(fm.train_fraud_model(read_headered_csv(spark, args.csv)), args.model)
 

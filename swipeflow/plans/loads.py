@@ -222,6 +222,16 @@ def read_compacted_report_lake(spark: SparkSession, root: str) -> DataFrame:
     return flat.select(*cols).unionByName(by_year.select(*cols)).unionByName(by_month.select(*cols))
 
 
+def compact_report_lake_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Compact a CSV report lake (flat, ``Year=`` and ``Year=/Month=`` files) into ``target``.
+
+    One headered file per folder; the target must not overlap the source or
+    a running sink, and the source is only read.
+    """
+    guard_compaction_target(spark, source, target)
+    compact_report_lake(read_compacted_report_lake(spark, source), target)
+
+
 def report_lake_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The report lake merged to one file per folder in a separate target, read back."""
     target = f"{fresh_dir(spark, 'report-compaction')}/compacted"

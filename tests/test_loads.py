@@ -120,3 +120,14 @@ def test_published_lines_split_back_into_fields(spark, data_root):
         return tuple(out)
     want = sorted(norm(r) for r in spark.read.parquet(f"{folder}/card_txn.parquet").collect())
     assert got == want
+
+
+def test_report_lake_folder_compaction_round_trips(spark, small, scratch):
+    src = f"{scratch}/lake-src"
+    first = loads.report_lake_compaction(spark, small)
+    loads.compact_report_lake(first, src)
+    with pytest.raises(SinkGuardError):
+        loads.compact_report_lake_folder(spark, src, f"{src}/Year=1999")
+    loads.compact_report_lake_folder(spark, src, f"{scratch}/lake-dst")
+    again = loads.read_compacted_report_lake(spark, f"{scratch}/lake-dst")
+    assert rows_of_spark(again) == rows_of_spark(first)
