@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeflow.schemas import MESSAGE
-from swipeflow.sinks.paths import is_file
+from swipeflow.sinks.paths import exists, is_file
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,12 @@ def parallel_topic(spark: SparkSession, folder: str, topics: tuple[str, ...] = (
 
 def _folder_form(spark: SparkSession, source: TopicSource) -> TopicSource:
     # A file stream watches a folder; a single file is watched as its folder
-    # filtered to that file name.
+    # filtered to that file name, and a table written as a folder of part
+    # files is watched as that folder.
+    if source.file_glob and source.path and not any(ch in source.file_glob for ch in "*?[{"):
+        whole = f"{source.path.rstrip('/')}/{source.file_glob}"
+        if exists(spark, whole) and not is_file(spark, whole):
+            return replace(source, path=whole, file_glob=None)
     if source.file_glob is None and source.path and is_file(spark, source.path):
         folder, _, name = source.path.rstrip("/").rpartition("/")
         return replace(source, path=folder, file_glob=name)
@@ -106,6 +111,7 @@ def read_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
         if opts.get("startingOffsets") == "latest":
             opts["startingOffsets"] = "earliest"
         return spark.read.format("kafka").options(**opts).load()
+    source = _folder_form(spark, source)
     reader = spark.read.schema(MESSAGE)
     if source.file_glob:
         reader = reader.option("pathGlobFilter", source.file_glob)
