@@ -329,3 +329,9 @@ SELECT concat_ws('/', "Day", "Month", "Year") AS Transaction_Date, "Year", "Mont
        "Merchant_City", "Merchant_State", "Is_Fraud"
 FROM t WHERE "Is_Fraud" = 'No'
 """
+
+CLEAN_TRANSACTIONS_PARTITIONED_SQL = f"""
+SELECT Transaction_Date, nullif("Year", '') AS "Year", nullif("Month", '') AS "Month", "Time", Amount,
+       "Merchant_City", "Merchant_State", "Is_Fraud"
+FROM ({CLEAN_TRANSACTIONS_STREAM_SQL})
+"""

@@ -18,6 +18,7 @@ from tests.oracle import assert_same, rows_of_spark
 SQL_CASES = [
     ("clean_transactions_stream", streams.CLEAN_TRANSACTIONS_STREAM_SQL),
     ("clean_transactions_keep_unknown", streams.CLEAN_TRANSACTIONS_KEEP_UNKNOWN_SQL),
+    ("clean_transactions_partitioned", streams.CLEAN_TRANSACTIONS_PARTITIONED_SQL),
     ("fraud_feed", streams.FRAUD_FEED_SQL),
     ("raw_archive", streams.RAW_ARCHIVE_SQL),
     ("fraud_alerts_upsert", streams.FRAUD_ALERTS_UPSERT_SQL),
