@@ -335,3 +335,17 @@ SELECT Transaction_Date, nullif("Year", '') AS "Year", nullif("Month", '') AS "M
        "Merchant_City", "Merchant_State", "Is_Fraud"
 FROM ({CLEAN_TRANSACTIONS_STREAM_SQL})
 """
+
+MERCHANT_FEED_SQL = """
+WITH m AS (
+  SELECT CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM txn_messages WHERE topic = 'card-txn-spaced'
+)
+SELECT json_extract_string(j, '$."Year"') AS "Year", json_extract_string(j, '$."Month"') AS "Month",
+       json_extract_string(j, '$."Amount"') AS "Amount",
+       json_extract_string(j, '$."Merchant Name"') AS "Merchant_Name",
+       json_extract_string(j, '$."Merchant City"') AS "Merchant_City",
+       json_extract_string(j, '$."Errors?"') AS "Errors"
+FROM m
+"""
