@@ -48,10 +48,12 @@ def fraud_rates(df: DataFrame, keys: list[Column]) -> DataFrame:
 
 
 def fraud_rate_by_month(df: DataFrame) -> DataFrame:
+    """Fraud rates per integer year and month."""
     return fraud_rates(df, [int_field("Year").alias("year"), int_field("Month").alias("month")])
 
 
 def fraud_rate_by_merchant(df: DataFrame) -> DataFrame:
+    """Fraud rates per merchant name (null is one group)."""
     return fraud_rates(df, [F.col("Merchant_Name").alias("merchant_name")])
 
 
@@ -64,14 +66,17 @@ def state_key(state: str = "Merchant_State") -> Column:
 
 
 def fraud_rate_by_state(df: DataFrame) -> DataFrame:
+    """Fraud rates per normalised merchant state."""
     return fraud_rates(df, [state_key().alias("state")])
 
 
 def fraud_rate_by_hour(df: DataFrame) -> DataFrame:
+    """Fraud rates per hour of the transaction time."""
     return fraud_rates(df, [hour_of_time().alias("hour")])
 
 
 def fraud_rate_by_mcc(df: DataFrame) -> DataFrame:
+    """Fraud rates per merchant category code."""
     return fraud_rates(df, [F.col("MCC").alias("mcc")])
 
 
@@ -89,6 +94,7 @@ def is_online(city: str = "Merchant_City") -> Column:
 
 
 def online_share_by_month(df: DataFrame) -> DataFrame:
+    """Rows, online rows and online share per integer year and month."""
     out = df.groupBy(int_field("Year").alias("year"), int_field("Month").alias("month")).agg(
         F.count(F.lit(1)).alias("txns"), _count_if(is_online()).alias("online_txns"),
     )

@@ -21,106 +21,130 @@ def _txn(spark: SparkSession, folder: str, columns: list[str] | None = None) ->
 
 
 def fraud_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, fraud and legitimate rows, and fraud rate per integer year and month."""
     return ca.fraud_rate_by_month(_txn(spark, folder, ["Year", "Month", "Is_Fraud"]))
 
 
 def fraud_rate_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, fraud and legitimate rows, and fraud rate per merchant name, to rank risky merchants."""
     return ca.fraud_rate_by_merchant(_txn(spark, folder, ["Merchant_Name", "Is_Fraud"]))
 
 
 def fraud_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts and rate per merchant state or country (trimmed, upper-cased; online as "")."""
     return ca.fraud_rate_by_state(_txn(spark, folder, ["Merchant_State", "Is_Fraud"]))
 
 
 def fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts and rate per hour of the day (null hour for unreadable times)."""
     return ca.fraud_rate_by_hour(_txn(spark, folder, ["Time", "Is_Fraud"]))
 
 
 def fraud_rate_by_mcc(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud counts and rate per merchant category code."""
     return ca.fraud_rate_by_mcc(_txn(spark, folder, ["MCC", "Is_Fraud"]))
 
 
 def chip_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per entry method (swipe, chip, online) per integer year and month."""
     return ca.chip_mix_by_month(_txn(spark, folder, ["Year", "Month", "Use_Chip"]))
 
 
 def online_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Online transactions and their share per integer year and month."""
     return ca.online_share_by_month(_txn(spark, folder, ["Year", "Month", "Merchant_City"]))
 
 
 def spend_by_user_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Spending, refunds, unreadable amounts and rows per cardholder and month."""
     return ca.spend_by_user_month(_txn(spark, folder, ["User", "Year", "Month", "Amount"]))
 
 
 def card_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses, first and last use time, and spending of every card."""
     return ca.card_activity_summary(
         _txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Time", "Amount"])
     )
 
 
 def card_daily_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-days with at least 8 uses, a common fraud signal, with fraud uses and time span."""
     return ca.card_daily_velocity(
         _txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Time", "Is_Fraud"]), k=8
     )
 
 
 def error_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each card error occurs, on how many rows, and how often with fraud."""
     return ca.error_type_counts(_txn(spark, folder, ["Errors", "Is_Fraud"]))
 
 
 def top_users_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The three cardholders with the highest spending in each month."""
     return ca.top_users_by_month(_txn(spark, folder, ["User", "Year", "Month", "Amount"]))
 
 
 def top_merchants_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten merchants with the largest legitimate spending."""
     return ca.top_merchants_by_spend(_txn(spark, folder, ["Merchant_Name", "Amount", "Is_Fraud"]))
 
 
 def merchant_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant's monthly rows against the calendar month before."""
     return ca.merchant_monthly_change(_txn(spark, folder, ["Merchant_Name", "Year", "Month"]))
 
 
 def amount_outliers_per_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions more than four standard deviations from their card's mean amount."""
     return ca.amount_outliers_per_card(
         _txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Time", "Amount", "Merchant_Name"])
     )
 
 
 def validate_card_txn(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row with the list of format checks it fails."""
     return quality.validate_transactions(_txn(spark, folder))
 
 
 def split_by_fraud_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row once, labelled with its side: fraud or not_fraud."""
     return quality.split_by_fraud_flag(_txn(spark, folder))
 
 
 def duplicate_card_txn(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that occur more than once, with their number of copies."""
     return quality.duplicate_rows(_txn(spark, folder))
 
 
 def profile_card_txn(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, empty values, distinct values and longest value of each source column."""
     return quality.profile_columns(_txn(spark, folder))
 
 
 def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant cities stored under more than one spelling, for cleanup."""
     return quality.city_spelling_variants(_txn(spark, folder, ["Merchant_City"]))
 
 
 def merchant_location_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants seen in more than one city, a sign of bad location data."""
     return quality.merchant_location_conflicts(
         _txn(spark, folder, ["Merchant_Name", "Merchant_City", "Merchant_State"])
     )
 
 
 def approx_distinct_cards_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active cards (within 6%) and exact rows per month."""
     return sketches.approx_distinct_cards_by_month(_txn(spark, folder, ["User", "Card", "Year", "Month"]))
 
 
 def amount_quantiles_by_mcc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact count and estimated median, p90 and p99 of dollar amounts per category."""
     return sketches.amount_quantiles_by_mcc(_txn(spark, folder, ["MCC", "Amount"]))
 
 
 def heavy_hitter_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants holding at least one percent of all transactions, with their counts."""
     return sketches.heavy_hitter_merchants(_txn(spark, folder, ["Merchant_Name"]))
 
 
@@ -308,6 +332,7 @@ HAVING count(DISTINCT {_CITY_NORM}) >= 2
 
 
 def card_merchant_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and month: uses, and merchants the card used for the first time."""
     return ca.card_merchant_novelty(
         _txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Time", "Merchant_Name"])
     )

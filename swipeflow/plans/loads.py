@@ -156,6 +156,7 @@ def compact_csv_folder(spark: SparkSession, source: str, target: str, schema: st
 
 
 def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A headerless CSV folder in the lake's dialect, with empty text kept apart from null."""
     return (
         spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", False)
         .option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)

@@ -144,34 +144,41 @@ def _monitor(spark: SparkSession, folder: str, build, keys: list[str], label: st
 
 
 def stream_topic_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and payload bytes per topic in 10-minute windows of broker time."""
     return _monitor(spark, folder, monitors.topic_window_counts, ["topic", "window_start"], "topic-windows")
 
 
 def stream_fraud_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of fraud, legitimate and unreadable card-txn messages."""
     return _monitor(spark, folder, monitors.fraud_share_hourly, ["window_start"], "fraud-share",
                     (TOPIC_JSON,))
 
 
 def stream_merchant_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running legitimate message counts and converted totals per merchant."""
     return _monitor(spark, folder, monitors.merchant_running_totals, ["merchant_name"], "merchant-totals",
                     (TOPIC_JSON,))
 
 
 def stream_monthly_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Live monthly totals of the cleaned report rows, per decoded year and month."""
     return _monitor(spark, folder, monitors.monthly_report_totals, ["year", "month"], "monthly-totals",
                     (TOPIC_JSON,))
 
 
 def stream_partition_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages read, offset range and newest broker time per topic partition."""
     return _monitor(spark, folder, monitors.partition_progress, ["topic", "partition"], "partition-progress")
 
 
 def approx_distinct_payloads_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and estimated distinct payloads per broker hour (within 6%)."""
     return _monitor(spark, folder, monitors.distinct_payloads_hourly, ["window_start"], "distinct-payloads",
                     (TOPIC_JSON,))
 
 
 def stream_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct card-txn payload once, with its earliest message."""
     return _monitor(spark, folder, monitors.first_payloads, ["payload"], "dedup", (TOPIC_JSON,))
 
 

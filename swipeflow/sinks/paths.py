@@ -17,6 +17,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -51,5 +52,6 @@ def count_files(spark: SparkSession, path: str, suffix: str = "") -> int:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path exists and is a file."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

@@ -60,6 +60,7 @@ def merge_alerts(alerts: DataFrame, table: str) -> None:
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """The alert table's rows."""
     cols = ALERT_KEYS + ["timestamp"] + ALERT_FIELDS
     return spark.read.parquet(table).select(*cols)
 
