@@ -198,3 +198,10 @@ def test_sessions_match_brute_force_on_random_uses(spark, slice_hours):
     got = sorted((r.user, r.card, r.session_start, r.session_end, r.uses)
                  for r in card_sessions(df, slice_hours=slice_hours).collect())
     assert got == _brute_sessions(rows)
+
+
+def test_delimited_feed_is_the_decoded_topic_without_fraud(spark, folder):
+    from swipeflow.operators.messages import decode_delimited_messages
+    decoded = decode_delimited_messages(spark.read.parquet(f"{folder}/txn_messages.parquet"))
+    want = decoded.where(~F.coalesce(F.col("Is_Fraud") == "Yes", F.lit(False))).select(*TXN_COLUMNS[:-1])
+    assert rows_of_spark(streams.delimited_feed(spark, folder)) == rows_of_spark(want)
