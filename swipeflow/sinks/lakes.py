@@ -111,6 +111,14 @@ def start_parquet_stream(df: DataFrame, path: str, checkpoint: str, trigger: str
     return writer.start()
 
 
+def start_console(df: DataFrame, rows: int = 20, trigger: str | None = None) -> StreamingQuery:
+    """Echo each micro-batch's first ``rows`` rows on the driver's console, for watching a feed."""
+    return (
+        df.writeStream.format("console").outputMode("append").option("numRows", rows)
+        .option("truncate", False).trigger(**trigger_options(trigger)).start()
+    )
+
+
 def running_sink_paths(spark: SparkSession) -> list[str]:
     """Paths of file sinks of the streaming queries active in this session."""
     found = []

@@ -84,3 +84,18 @@ def test_clean_plan_has_no_shuffle_and_pushes_the_flag(spark, small):
     plan = cleaning.clean_transactions_batch(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EqualTo(Is_Fraud,No)" in plan
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_results_do_not_depend_on_ansi_mode(spark, small, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert_same(cleaning.clean_transactions_batch(spark, small), small,
+                    cleaning.CLEAN_TRANSACTIONS_BATCH_SQL)
+        from swipeflow.plans import card_reports
+        assert_same(card_reports.card_activity_summary(spark, small), small,
+                    card_reports.CARD_ACTIVITY_SUMMARY_SQL)
+        assert_same(card_reports.validate_card_txn(spark, small), small, card_reports.VALIDATE_CARD_TXN_SQL)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
