@@ -25,6 +25,7 @@ DELIMITED_OPTIONS = {
     "nullValue": "",
 }
 
+
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes decoded as UTF-8 text (null stays null)."""
     v = F.col(value) if isinstance(value, str) else value

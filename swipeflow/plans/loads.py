@@ -18,13 +18,13 @@ from swipeflow.schemas import (
     REPORT_COLUMNS,
     TOPIC_DELIMITED,
     TOPIC_JSON,
+    text_struct,
 )
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks import jdbc
 from swipeflow.sinks.lakes import guard_compaction_target, write_csv
 from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_lake, read_table
-from swipeflow.schemas import text_struct
 
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 

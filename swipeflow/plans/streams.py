@@ -9,15 +9,12 @@ The same ``start_*`` functions run continuously against Kafka in production.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeflow.operators.sessions import card_sessions
-from swipeflow.operators.transactions import filter_legitimate
-from swipeflow.schemas import FRAUD_LAKE_COLUMNS, TOPIC_DELIMITED, TOPIC_JSON, TXN_COLUMNS, text_struct
+from swipeflow.schemas import TOPIC_DELIMITED, TOPIC_JSON, TXN_COLUMNS, text_struct
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks.lakes import start_parquet_stream
 from swipeflow.sinks.results import read_result_log, start_result_log

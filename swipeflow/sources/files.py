@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipeflow.schemas import REPORT_COLUMNS, REPORT_TEXT, TXN_COLUMNS, text_struct
+from swipeflow.schemas import REPORT_COLUMNS, TXN_COLUMNS, text_struct
 
 # CSV dialect of every lake the jobs write: headered, double quotes doubled,
 # values never trimmed, so a row reads back exactly as it was written.

@@ -1,7 +1,6 @@
 """Plan shape: row-wise jobs never shuffle, nothing runs as Python UDF, scans are pruned."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from swipeflow.operators import messages as msg_ops
 from swipeflow.operators import quality
