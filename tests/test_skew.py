@@ -22,7 +22,7 @@ def skewed(spark, small, tmp_path_factory):
     txn = spark.read.parquet(f"{small}/card_txn.parquet")
     hot = txn.where((F.col("User") == txn.first()["User"]) & (F.col("Card") == txn.first()["Card"]))
     copies = max(1, txn.count() // (2 * max(hot.count(), 1)))
-    extra = hot.crossJoin(spark.range(copies).select(F.col("id").alias("_copy"))).drop("_copy")
+    extra = hot.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
     txn.unionByName(extra).coalesce(1).write.parquet(f"{folder}/card_txn.parquet")
     msgs = spark.read.parquet(f"{small}/txn_messages.parquet")
     one = msgs.where((F.col("topic") == "card-txn") & F.col("value").isNotNull()).limit(1).collect()[0]
