@@ -103,6 +103,9 @@ def stamp_ingest_time(df: DataFrame, run_started_at: _dt.datetime) -> DataFrame:
     """Add ``created_date``: one timestamp fixed by the caller for the whole run.
 
     The value is a literal, so every micro-batch of a long stream and every
-    retry of a task stamps the same instant.
+    retry of a task stamps the same instant.  A naive ``run_started_at`` is
+    taken as UTC.
     """
+    if run_started_at.tzinfo is None:
+        run_started_at = run_started_at.replace(tzinfo=_dt.timezone.utc)
     return df.withColumn("created_date", F.lit(run_started_at).cast("timestamp"))
