@@ -48,13 +48,30 @@ def converted_amount(amount: Column | str = "Amount", rate: int = CONVERSION_RAT
     return _after_prefix(amount).try_cast("float") * F.lit(rate).cast("float")
 
 
-def dollars(amount: Column | str = "Amount") -> Column:
-    """Amount in dollars as a double: the text after its first character.
+# Exact type dollar amounts are read into: every cent of any realistic
+# amount, with room for sums over billions of rows.
+DOLLARS_DECIMAL = "decimal(38,10)"
+
 
-    ``$-7.00`` gives -7.0; refunds written as ``($5.00)`` or ``-$5.00`` and
-    thousands separators are unreadable and give null.
+def dollars_exact(amount: Column | str = "Amount") -> Column:
+    """Amount in dollars as an exact decimal: the text after its first character.
+
+    ``$-7.00`` gives -7.00; refunds written as ``($5.00)`` or ``-$5.00``,
+    thousands separators, ``$`` alone and non-numbers give null.  Sums of
+    exact amounts do not depend on the order rows are added in, so totals and
+    rankings are the same on every run and cluster size.
     """
-    return _after_prefix(amount).try_cast("double")
+    return _after_prefix(amount).try_cast(DOLLARS_DECIMAL)
+
+
+def dollars(amount: Column | str = "Amount") -> Column:
+    """Amount in dollars as a double, read as :func:`dollars_exact` reads it."""
+    return dollars_exact(amount).cast("double")
+
+
+def sum_dollars(amount: Column | str = "Amount") -> Column:
+    """Exact sum of the readable dollar amounts as a double; 0 when there are none."""
+    return F.coalesce(F.sum(dollars_exact(amount)).cast("double"), F.lit(0.0))
 
 
 def plain_amount(amount: Column | str = "Amount") -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import (
     dollars,
+    dollars_exact,
+    sum_dollars,
     event_time,
     hour_of_time,
     int_field,
@@ -108,7 +110,7 @@ def spend_by_user_month(df: DataFrame) -> DataFrame:
         F.col("User").alias("user"), int_field("Year").alias("year"), int_field("Month").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("txns"),
-        F.coalesce(F.sum(d), F.lit(0.0)).alias("spend"),
+        sum_dollars().alias("spend"),
         _count_if(d < 0).alias("refunds"),
         _count_if(d.isNull()).alias("unreadable"),
     )
@@ -121,7 +123,7 @@ def card_activity_summary(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("txns"),
         F.min(et).alias("first_use"),
         F.max(et).alias("last_use"),
-        F.coalesce(F.sum(dollars()), F.lit(0.0)).alias("spend"),
+        sum_dollars().alias("spend"),
     )
 
 
@@ -162,16 +164,16 @@ def top_users_by_month(df: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` users with the highest spending per month; ties by user text."""
     spend = (
         df.select("User", int_field("Year").alias("year"), int_field("Month").alias("month"),
-                  dollars().alias("d"))
+                  dollars_exact().alias("d"))
         .where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month", F.col("User").alias("user"))
-        .agg(F.coalesce(F.sum("d"), F.lit(0.0)).alias("spend"))
+        .agg(F.coalesce(F.sum("d"), F.lit(0)).alias("spend"))
     )
     # Catalyst keeps only the best k rows per month in each task before the
     # shuffle (a partial window group limit), so a month's ranking never
     # sees more than k rows per upstream task.
     ranked = top_k_per_group(spend, ["year", "month"], [F.col("spend").desc(), F.col("user").asc()], k)
-    return ranked.select("year", "month", F.col("rank").cast("int"), "user", "spend")
+    return ranked.select("year", "month", F.col("rank").cast("int"), "user", F.col("spend").cast("double"))
 
 
 def top_merchants_by_spend(df: DataFrame, k: int = 10) -> DataFrame:
@@ -180,7 +182,7 @@ def top_merchants_by_spend(df: DataFrame, k: int = 10) -> DataFrame:
     The final ordering is a take-ordered: each task keeps its own best ``k``
     merchants and only those reach the single output task.
     """
-    d = dollars()
+    d = dollars_exact()
     spend = (
         df.where(is_legit() & d.isNotNull() & F.col("Merchant_Name").isNotNull())
         .groupBy(F.col("Merchant_Name").alias("merchant_name"))
@@ -190,7 +192,7 @@ def top_merchants_by_spend(df: DataFrame, k: int = 10) -> DataFrame:
     best = spend.orderBy(*order).limit(k)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "merchant_name", "spend", "txns",
+        "merchant_name", F.col("spend").cast("double").alias("spend"), "txns",
     )
 
 

@@ -152,7 +152,9 @@ def heavy_hitter_merchants(spark: SparkSession, folder: str) -> DataFrame:
 
 _YEAR = "TRY_CAST(trim(\"Year\") AS INTEGER)"
 _MONTH = "TRY_CAST(trim(\"Month\") AS INTEGER)"
-_DOLLARS = "TRY_CAST(substr(\"Amount\", 2) AS DOUBLE)"
+_DOLLARS_EXACT = "TRY_CAST(substr(\"Amount\", 2) AS DECIMAL(38, 10))"
+_DOLLARS = f"CAST({_DOLLARS_EXACT} AS DOUBLE)"
+_SUM_DOLLARS = f"coalesce(CAST(sum({_DOLLARS_EXACT}) AS DOUBLE), 0)"
 _FRAUD = "count(*) FILTER (WHERE \"Is_Fraud\" = 'Yes')"
 _LEGIT = "count(*) FILTER (WHERE \"Is_Fraud\" = 'No')"
 _TIME_OK = "regexp_full_match(\"Time\", '([01]?[0-9]|2[0-3]):[0-5][0-9]')"
@@ -196,7 +198,7 @@ FROM card_txn GROUP BY 1, 2
 
 SPEND_BY_USER_MONTH_SQL = f"""
 SELECT "User" AS "user", {_YEAR} AS year, {_MONTH} AS month, count(*) AS txns,
-       coalesce(sum({_DOLLARS}), 0) AS spend,
+       {_SUM_DOLLARS} AS spend,
        count(*) FILTER (WHERE {_DOLLARS} < 0) AS refunds,
        count(*) FILTER (WHERE {_DOLLARS} IS NULL) AS unreadable
 FROM card_txn GROUP BY 1, 2, 3
@@ -205,7 +207,7 @@ FROM card_txn GROUP BY 1, 2, 3
 CARD_ACTIVITY_SUMMARY_SQL = f"""
 SELECT "User" AS "user", "Card" AS card, count(*) AS txns,
        min({_EVENT_TIME}) AS first_use, max({_EVENT_TIME}) AS last_use,
-       coalesce(sum({_DOLLARS}), 0) AS spend
+       {_SUM_DOLLARS} AS spend
 FROM card_txn GROUP BY 1, 2
 """
 
@@ -231,23 +233,23 @@ FROM per_row GROUP BY 1
 
 TOP_USERS_BY_MONTH_SQL = f"""
 WITH s AS (
-  SELECT {_YEAR} AS year, {_MONTH} AS month, "User" AS "user", coalesce(sum({_DOLLARS}), 0) AS spend
+  SELECT {_YEAR} AS year, {_MONTH} AS month, "User" AS "user", coalesce(sum({_DOLLARS_EXACT}), 0) AS spend
   FROM card_txn WHERE {_YEAR} IS NOT NULL AND {_MONTH} IS NOT NULL GROUP BY 1, 2, 3
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY spend DESC, "user" ASC) AS rank FROM s
 )
-SELECT year, month, CAST(rank AS INTEGER) AS rank, "user", spend FROM r WHERE rank <= 3
+SELECT year, month, CAST(rank AS INTEGER) AS rank, "user", CAST(spend AS DOUBLE) AS spend FROM r WHERE rank <= 3
 """
 
 TOP_MERCHANTS_BY_SPEND_SQL = f"""
 WITH s AS (
-  SELECT "Merchant_Name" AS merchant_name, sum({_DOLLARS}) AS spend, count(*) AS txns
+  SELECT "Merchant_Name" AS merchant_name, sum({_DOLLARS_EXACT}) AS spend, count(*) AS txns
   FROM card_txn
   WHERE "Is_Fraud" = 'No' AND {_DOLLARS} IS NOT NULL AND "Merchant_Name" IS NOT NULL
   GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY spend DESC, merchant_name ASC) AS INTEGER) AS rank,
-       merchant_name, spend, txns
+       merchant_name, CAST(spend AS DOUBLE) AS spend, txns
 FROM s ORDER BY spend DESC, merchant_name ASC LIMIT 10
 """
 

@@ -10,7 +10,7 @@ from swipeflow.sources.files import read_headered_csv, read_lake
 from swipeflow.sources.topics import TopicSource, read_messages
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.streaming.feeds import cleaned_messages
-from tests.oracle import rows_of_spark
+from tests.oracle import rows_of_spark, same_rows
 
 
 def test_headered_csv_reads_every_field_as_text(spark, scratch):
@@ -46,7 +46,7 @@ def test_lake_round_trip_keeps_empty_text_apart_from_null(spark, scratch):
                                               ["Transaction_Date", "Year", "Month", "Time", "Amount",
                                                "Merchant_City", "Merchant_State", "Is_Fraud"]))
     write_csv(df, f"{scratch}/lake")
-    assert rows_of_spark(read_lake(spark, f"{scratch}/lake", keep_empty=True)) == rows_of_spark(df)
+    assert same_rows(rows_of_spark(read_lake(spark, f"{scratch}/lake", keep_empty=True)), rows_of_spark(df))
     plain = read_lake(spark, f"{scratch}/lake").where(F.col("Merchant_State").isNull()).count()
     assert plain == 2
 

@@ -11,7 +11,7 @@ from swipeflow.schemas import REPORT_COLUMNS, TXN_COLUMNS, TXN_JSON_KEYS
 from swipeflow.sinks import jdbc
 from swipeflow.sinks.lakes import SinkGuardError, write_csv
 from swipeflow.sinks import paths
-from tests.oracle import assert_same, rows_of_spark
+from tests.oracle import assert_same, rows_of_spark, same_rows
 
 SQL_CASES = [
     ("report_load_all", loads.REPORT_LOAD_ALL_SQL),
@@ -68,7 +68,7 @@ def test_partitioned_and_flat_lakes_load_the_same_rows(spark, small, scratch):
     rows = loads.load_report_from_lake(spark, f"{scratch}/parted", b, 2002, 10, partitioned=True, preview=False)
     assert "PartitionFilters: [isnotnull(Year" in rows._jdf.queryExecution().executedPlan().toString() or \
         "PartitionFilters" in rows._jdf.queryExecution().executedPlan().toString()
-    assert rows_of_spark(jdbc.read(spark, a)) == rows_of_spark(jdbc.read(spark, b))
+    assert same_rows(rows_of_spark(jdbc.read(spark, a)), rows_of_spark(jdbc.read(spark, b)))
     assert jdbc.read(spark, a).count() > 0
 
 
@@ -83,7 +83,7 @@ def test_compaction_keeps_rows_and_refuses_overlap(spark, small, scratch):
     assert paths.count_files(spark, f"{scratch}/compacted", ".csv") <= 2
     assert paths.count_files(spark, src, ".csv") == before
     got = loads.read_headerless(spark, f"{scratch}/compacted", loads.FRAUD_LAKE_DDL)
-    assert rows_of_spark(got) == rows_of_spark(loads.read_headerless(spark, src, loads.FRAUD_LAKE_DDL))
+    assert same_rows(rows_of_spark(got), rows_of_spark(loads.read_headerless(spark, src, loads.FRAUD_LAKE_DDL)))
 
 
 def test_report_compaction_writes_one_file_per_folder(spark, small):
@@ -130,4 +130,4 @@ def test_report_lake_folder_compaction_round_trips(spark, small, scratch):
         loads.compact_report_lake_folder(spark, src, f"{src}/Year=1999")
     loads.compact_report_lake_folder(spark, src, f"{scratch}/lake-dst")
     again = loads.read_compacted_report_lake(spark, f"{scratch}/lake-dst")
-    assert rows_of_spark(again) == rows_of_spark(first)
+    assert same_rows(rows_of_spark(again), rows_of_spark(first))

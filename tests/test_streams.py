@@ -13,7 +13,7 @@ from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.topics import TopicSource, stream_messages
 from swipeflow.streaming import alerts, feeds, monitors
-from tests.oracle import assert_same, rows_of_spark
+from tests.oracle import assert_same, rows_of_spark, same_rows
 
 SQL_CASES = [
     ("clean_transactions_stream", streams.CLEAN_TRANSACTIONS_STREAM_SQL),
@@ -52,7 +52,7 @@ def test_partitioned_lake_holds_the_flat_lake_rows(spark, small):
         "Year", F.when(F.col("Year") != "", F.col("Year"))).withColumn(
         "Month", F.when(F.col("Month") != "", F.col("Month")))
     parted = streams.clean_transactions_partitioned(spark, small)
-    assert rows_of_spark(flat) == rows_of_spark(parted)
+    assert same_rows(rows_of_spark(flat), rows_of_spark(parted))
 
 
 def test_distinct_payload_estimates_within_bound(spark, small):
@@ -102,7 +102,7 @@ def test_batch_and_stream_clean_agree(spark, small):
     batch = feeds.cleaned_messages(spark.read.parquet(f"{small}/txn_messages.parquet").where(
         F.col("topic") == TOPIC_JSON))
     stream = streams.clean_transactions_stream(spark, small)
-    assert rows_of_spark(batch.withColumn("Merchant_State", F.col("Merchant_State"))) == rows_of_spark(stream)
+    assert same_rows(rows_of_spark(batch.withColumn("Merchant_State", F.col("Merchant_State"))), rows_of_spark(stream))
 
 
 def test_result_log_accumulates_across_runs(spark, small, scratch):
@@ -115,7 +115,7 @@ def test_result_log_accumulates_across_runs(spark, small, scratch):
         streams.drain(start_result_log(monitors.merchant_running_totals(stream), out, ck, trigger="availableNow"))
     got = read_result_log(spark, out, ["merchant_name"])
     batch = monitors.merchant_running_totals(spark.read.parquet(f"{topic}/*"))
-    assert rows_of_spark(got) == rows_of_spark(batch)
+    assert same_rows(rows_of_spark(got), rows_of_spark(batch))
 
 
 def test_alert_merge_is_idempotent(spark, small, scratch):
@@ -204,4 +204,4 @@ def test_delimited_feed_is_the_decoded_topic_without_fraud(spark, folder):
     from swipeflow.operators.messages import decode_delimited_messages
     decoded = decode_delimited_messages(spark.read.parquet(f"{folder}/txn_messages.parquet"))
     want = decoded.where(~F.coalesce(F.col("Is_Fraud") == "Yes", F.lit(False))).select(*TXN_COLUMNS[:-1])
-    assert rows_of_spark(streams.delimited_feed(spark, folder)) == rows_of_spark(want)
+    assert same_rows(rows_of_spark(streams.delimited_feed(spark, folder)), rows_of_spark(want))
