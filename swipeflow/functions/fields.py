@@ -84,10 +84,18 @@ def int_field(text: Column | str) -> Column:
     return F.trim(_col(text)).try_cast("int")
 
 
+def _time_parts(time: Column | str) -> tuple[Column, Column]:
+    # One pattern match validates the time; the parts are then split out
+    # without running the pattern again.
+    t = _col(time)
+    valid = t.rlike(TIME_PATTERN)
+    parts = F.split(t, ":")
+    return F.when(valid, parts[0].cast("int")), F.when(valid, parts[1].cast("int"))
+
+
 def hour_of_time(time: Column | str = "Time") -> Column:
     """Hour of an ``H:MM`` or ``HH:MM`` time; null unless the time is valid."""
-    t = _col(time)
-    return F.when(t.rlike(TIME_PATTERN), F.regexp_extract(t, TIME_PATTERN, 1).cast("int"))
+    return _time_parts(time)[0]
 
 
 def event_time(year: Column | str = "Year", month: Column | str = "Month",
@@ -98,10 +106,7 @@ def event_time(year: Column | str = "Year", month: Column | str = "Month",
     ``H:MM`` or ``HH:MM``.  Any missing or unreadable part, or a date that
     does not exist, gives null.
     """
-    t = _col(time)
-    valid = t.rlike(TIME_PATTERN)
-    hour = F.when(valid, F.regexp_extract(t, TIME_PATTERN, 1).cast("int"))
-    minute = F.when(valid, F.regexp_extract(t, TIME_PATTERN, 2).cast("int"))
+    hour, minute = _time_parts(time)
     return F.try_make_timestamp_ntz(
         years=int_field(year), months=int_field(month), days=int_field(day),
         hours=hour, mins=minute, secs=F.lit(0),
