@@ -17,8 +17,10 @@ from swipeflow.functions.payloads import decode_json, decode_json_fields, payloa
 from swipeflow.schemas import TOPIC_JSON, TXN_COLUMNS
 from swipeflow.streaming.feeds import cleaned_messages
 
-# Relative standard deviation asked of the distinct-payload estimate.
-DISTINCT_RSD = 0.02
+# Relative standard deviation asked of the distinct-payload estimate: small
+# hourly counts need the fine register array (64K registers, about 48 KB of
+# state per hour) to stay well inside a 6% error.
+DISTINCT_RSD = 0.005
 
 
 def _count_if(cond) -> F.Column:
