@@ -46,6 +46,7 @@ def _stream_args(p: argparse.ArgumentParser, out_name: str) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job, and return 0 when it finishes."""
     parser = argparse.ArgumentParser(prog="swipeflow")
     sub = parser.add_subparsers(dest="command", required=True)
 
@@ -114,6 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"swipeflow-{args.command}").getOrCreate()
 
     def period(v):
+        """A period value as an integer, or as text with ``--text-period``."""
         if v is None or args.text_period:
             return v
         return int(v)
