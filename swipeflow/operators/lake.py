@@ -12,8 +12,8 @@ def lake_folder(part_file: str = "part_file") -> Column:
 
 
 def stored_amount(amount: str = "Amount") -> Column:
-    """A stored converted amount as a double (``1.250976E7`` included); null if unreadable."""
-    return F.col(amount).try_cast("double")
+    """A stored converted amount as an exact decimal (``1.250976E7`` included); null if unreadable."""
+    return F.col(amount).try_cast("decimal(38,10)")
 
 
 def lake_folder_stats(lines: DataFrame, small_below: int = 4) -> DataFrame:
@@ -33,7 +33,7 @@ def _totals(lines: DataFrame, keys: list[Column], online: bool) -> DataFrame:
     a = stored_amount()
     aggs = [
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(a), F.lit(0.0)).alias("amount_total"),
+        F.coalesce(F.sum(a).cast("double"), F.lit(0.0)).alias("amount_total"),
         F.count(F.when(a.isNull(), 1)).alias("null_amounts"),
     ]
     if online:
