@@ -7,6 +7,8 @@ scratch folder (and an embedded database there) and return the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from swipeflow.schemas import (
     text_struct,
 )
 from swipeflow.session import fresh_dir, table_path
-from swipeflow.sinks import jdbc
+from swipeflow.sinks import jdbc, paths
 from swipeflow.sinks.lakes import guard_compaction_target, write_csv
 from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_lake, read_table
@@ -210,17 +212,23 @@ def read_compacted_report_lake(spark: SparkSession, root: str) -> DataFrame:
     def dir_value(c: str):
         return F.coalesce(F.col(c), F.lit(_NULL_DIR))
 
-    flat = reader(text_struct(REPORT_COLUMNS)).csv(f"{root}/*.csv").withColumn("folder", F.lit(""))
-    year_schema = text_struct([c for c in REPORT_COLUMNS if c != "Year"] + ["Year"])
-    by_year = reader(year_schema).csv(f"{root}/Year=*/*.csv").withColumn(
-        "folder", F.concat(F.lit("Year="), dir_value("Year"))
-    )
-    month_schema = text_struct([c for c in REPORT_COLUMNS if c not in ("Year", "Month")] + ["Year", "Month"])
-    by_month = reader(month_schema).csv(f"{root}/Year=*/Month=*/*.csv").withColumn(
-        "folder", F.concat(F.lit("Year="), dir_value("Year"), F.lit("/Month="), dir_value("Month"))
-    )
+    layouts = []
+    if paths.has_matches(spark, f"{root}/*.csv"):
+        layouts.append(reader(text_struct(REPORT_COLUMNS)).csv(f"{root}/*.csv").withColumn("folder", F.lit("")))
+    if paths.has_matches(spark, f"{root}/Year=*/*.csv"):
+        year_schema = text_struct([c for c in REPORT_COLUMNS if c != "Year"] + ["Year"])
+        layouts.append(reader(year_schema).csv(f"{root}/Year=*/*.csv").withColumn(
+            "folder", F.concat(F.lit("Year="), dir_value("Year"))
+        ))
+    if paths.has_matches(spark, f"{root}/Year=*/Month=*/*.csv"):
+        month_schema = text_struct([c for c in REPORT_COLUMNS if c not in ("Year", "Month")] + ["Year", "Month"])
+        layouts.append(reader(month_schema).csv(f"{root}/Year=*/Month=*/*.csv").withColumn(
+            "folder", F.concat(F.lit("Year="), dir_value("Year"), F.lit("/Month="), dir_value("Month"))
+        ))
     cols = REPORT_COLUMNS + ["folder"]
-    return flat.select(*cols).unionByName(by_year.select(*cols)).unionByName(by_month.select(*cols))
+    if not layouts:
+        return spark.createDataFrame([], text_struct(cols))
+    return reduce(lambda a, b: a.unionByName(b), [df.select(*cols) for df in layouts])
 
 
 def compact_report_lake_folder(spark: SparkSession, source: str, target: str) -> None:

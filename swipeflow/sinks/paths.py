@@ -55,3 +55,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """True when the path exists and is a file."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def has_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when a glob pattern matches at least one path."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0

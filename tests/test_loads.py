@@ -131,3 +131,12 @@ def test_report_lake_folder_compaction_round_trips(spark, small, scratch):
     loads.compact_report_lake_folder(spark, src, f"{scratch}/lake-dst")
     again = loads.read_compacted_report_lake(spark, f"{scratch}/lake-dst")
     assert same_rows(rows_of_spark(again), rows_of_spark(first))
+
+
+def test_report_lake_without_flat_files_compacts(spark, small, scratch):
+    lines = loads.report_lake_compaction(spark, small).where(F.col("folder") != "")
+    src = f"{scratch}/parted-only"
+    loads.compact_report_lake(lines, src)
+    loads.compact_report_lake_folder(spark, src, f"{scratch}/parted-out")
+    out = loads.read_compacted_report_lake(spark, f"{scratch}/parted-out")
+    assert same_rows(rows_of_spark(out), rows_of_spark(lines))
