@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeflow.operators.lake import lake_folder
-from swipeflow.operators.report import lines_of_period
+from swipeflow.operators.report import lines_of_period, reconcile_periods
 from swipeflow.schemas import (
     FRAUD_LAKE_COLUMNS,
     FRAUD_LAKE_DDL,
@@ -131,6 +131,18 @@ def report_replace_period(spark: SparkSession, folder: str, year: int = 2002, mo
     return jdbc.read(spark, target)
 
 
+def report_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole lake, then count lake lines against table rows per stored period.
+
+    A complete load shows ``missing`` 0 everywhere; a partial or stale load
+    shows which periods lack rows.
+    """
+    target = embedded_report_table(spark, "report-reconcile")
+    lines = _lake_lines(spark, folder).select(*REPORT_COLUMNS)
+    load_report(lines, target)
+    return reconcile_periods(lines_of_period(lines), jdbc.read(spark, target))
+
+
 # --- Compaction -------------------------------------------------------------
 
 def compact_lines(lines: DataFrame, target: str, files: int = 1, header: bool = False) -> None:
@@ -301,6 +313,12 @@ SELECT * FROM (SELECT {_LOADED} FROM report_lake)
 WHERE TRY_CAST("Year" AS INTEGER) = 2002 AND TRY_CAST("Month" AS INTEGER) = 10
 """
 
+REPORT_TABLE_RECONCILIATION_SQL = f"""
+SELECT "Year" AS year, "Month" AS month, count(*) AS lake_lines, count(*) AS table_rows, 0 AS missing
+FROM (SELECT {_LOADED} FROM report_lake) WHERE "Year" IS NOT NULL AND "Year" <> '-1'
+GROUP BY 1, 2
+"""
+
 FRAUD_LAKE_COMPACTION_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in FRAUD_LAKE_COLUMNS)} FROM fraud_lake
 """

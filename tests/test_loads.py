@@ -18,6 +18,7 @@ SQL_CASES = [
     ("report_load_period", loads.REPORT_LOAD_PERIOD_SQL),
     ("report_load_year_text", loads.REPORT_LOAD_YEAR_TEXT_SQL),
     ("report_replace_period", loads.REPORT_REPLACE_PERIOD_SQL),
+    ("report_table_reconciliation", loads.REPORT_TABLE_RECONCILIATION_SQL),
     ("fraud_lake_compaction", loads.FRAUD_LAKE_COMPACTION_SQL),
     ("report_lake_compaction", loads.REPORT_LAKE_COMPACTION_SQL),
 ]
@@ -140,3 +141,13 @@ def test_report_lake_without_flat_files_compacts(spark, small, scratch):
     loads.compact_report_lake_folder(spark, src, f"{scratch}/parted-out")
     out = loads.read_compacted_report_lake(spark, f"{scratch}/parted-out")
     assert same_rows(rows_of_spark(out), rows_of_spark(lines))
+
+
+def test_reconciliation_shows_missing_periods(spark, small):
+    from swipeflow.operators.report import reconcile_periods
+    lines = _lines(spark, small)
+    expected = loads.lines_of_period(lines)
+    loaded = expected.where(~((F.col("Year") == "2002") & (F.col("Month") == "10")))
+    out = {(r.year, r.month): r.missing for r in reconcile_periods(expected, loaded).collect()}
+    assert out[("2002", "10")] == expected.where((F.col("Year") == "2002") & (F.col("Month") == "10")).count()
+    assert all(v == 0 for k, v in out.items() if k != ("2002", "10"))
