@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipeflow.llm import byte_bpe, decontamination, pii, quality_rules, repeated_text, simhash, url_filters
+from swipeflow.llm import (
+    byte_bpe,
+    decontamination,
+    main_content,
+    pii,
+    quality_classifier,
+    quality_rules,
+    repeated_text,
+    simhash,
+    token_counts,
+    url_filters,
+)
 from swipeflow.llm.common import read_table
 
 #: Crawl rules: sites to take and sections to leave out.
@@ -92,3 +103,21 @@ def text_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without passages found in earlier ones."""
     found = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary."""
+    documents = read_table(spark, sf_dir, "documents")
+    return documents.select("doc_id", token_counts.token_count(F.col("text")).alias("n_tokens"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Co-trained quality probability and verdict of every document."""
+    return quality_classifier.score(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = read_table(spark, sf_dir, "pages")
+    texts = pages.select("page_id", "url", main_content.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
