@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -35,11 +35,12 @@ REMEMBERED_PIECES = 250_000
 LONG_PIECE = 64
 #: Longer texts are split piece by piece instead of into one list.
 LONG_TEXT = 1 << 20
-WORD_BITS = 256
+WORD_SHIFT = 8
+WORD_MASK = 255
 
 
 class RankQueue:
-    """Positions by merge rank; yields the lowest rank's leftmost position first."""
+    """Positions by merge rank; gives the lowest rank's leftmost position first."""
 
     def __init__(self) -> None:
         self.buckets: dict[int, list[int]] = {}
@@ -52,53 +53,57 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        word, bit = divmod(rank, WORD_BITS)
-        self.words[word] = self.words.get(word, 0) | 1 << bit
+        word = rank >> WORD_SHIFT
+        self.words[word] = self.words.get(word, 0) | 1 << (rank & WORD_MASK)
         self.top |= 1 << word
 
-    def __iter__(self) -> Iterator[tuple[int, int]]:
-        while self.top:
-            word = (self.top & -self.top).bit_length() - 1
-            bits = self.words[word]
-            rank = word * WORD_BITS + (bits & -bits).bit_length() - 1
-            bucket = self.buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                self.words[word] = bits & (bits - 1)
-                if not self.words[word]:
-                    self.top &= self.top - 1
-            yield rank, position
+    def pop(self) -> tuple[int, int]:
+        """The next rank and position; the queue must not be empty."""
+        top = self.top
+        word = (top & -top).bit_length() - 1
+        bits = self.words[word]
+        rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
+        bucket = self.buckets[rank]
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        bits &= bits - 1
+        self.words[word] = bits
+        if not bits:
+            self.top = top & (top - 1)
+        return rank, bucket.pop()
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    after, before, pair_rank = list(range(1, n + 1)), list(range(-1, n - 1)), [-1] * n
-    queue = RankQueue()
-
-    def offer(first: int) -> None:
-        """Rank the pair that starts at ``first`` now."""
-        second = after[first]
-        rank = ranks.get(piece[first : after[second]]) if second < n else None
-        pair_rank[first] = -1 if rank is None else rank
+    n, rank_of, queue = len(piece), ranks.get, RankQueue()
+    push, pop = queue.push, queue.pop
+    # Linked list of tokens: where the next one starts, and where the one before does.
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    pair_rank = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
+    pair_rank += [None, None]
+    for position, rank in enumerate(pair_rank):
         if rank is not None:
-            queue.push(rank, first)
-
-    for position in range(n - 1):
-        offer(position)
-    for rank, first in queue:
+            push(rank, position)
+    while queue.top:
+        rank, first = pop()
         if pair_rank[first] != rank:
             continue
         gone = after[first]
-        after[first] = after[gone]
-        pair_rank[gone] = -1
-        if after[first] < n:
-            before[after[first]] = first
-        offer(first)
-        if before[first] >= 0:
-            offer(before[first])
+        second = after[gone]
+        after[first], before[second], pair_rank[gone] = second, first, None
+        # The merged token makes new pairs with its neighbours.
+        rank = rank_of(piece[first : after[second]]) if second < n else None
+        pair_rank[first] = rank
+        if rank is not None:
+            push(rank, first)
+        left = before[first]
+        if left >= 0:
+            rank = rank_of(piece[left:second])
+            pair_rank[left] = rank
+            if rank is not None:
+                push(rank, left)
     ids, position = [], 0
     while position < n:
         ids.append(ranks[piece[position : after[position]]])
@@ -107,19 +112,28 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Packed ids of pieces, computed on first use; forgotten when too many."""
+    """Packed ids of pieces, computed on first use.
+
+    When too many are held, they become the older half: pieces still in use
+    return from it, the others are forgotten at the next turn.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
+        self.packed = [rank.to_bytes(4, "little") for rank in range(max(ranks.values(), default=0) + 1)]
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = b"".join([self.packed[rank] for rank in merge(piece.encode(), self.ranks)])
         if len(piece) <= LONG_PIECE:
             if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
                 self.clear()
-            self[piece] = packed
-        return packed
+            self[piece] = ids
+        return ids
 
 
 class Codec:
