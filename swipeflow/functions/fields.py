@@ -31,10 +31,20 @@ def time_with_seconds(time: Column | str = "Time") -> Column:
     return F.concat_ws(":", _col(time), F.lit("00"))
 
 
+# A plain decimal number; casts alone would also read "5d", "NaN" or "Infinity".
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _number_text(text: Column) -> Column:
+    """``text`` where it is a plain number, else null."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)
+
+
 def _after_prefix(amount: Column | str) -> Column:
     # The feed prefixes amounts with one currency character; whatever that
     # character is, it is dropped, so "12.50" reads as "2.50".
-    return F.substring(_col(amount), 2, 1 << 30)
+    return _number_text(F.substring(_col(amount), 2, 1 << 30))
 
 
 def converted_amount(amount: Column | str = "Amount", rate: int = CONVERSION_RATE) -> Column:
@@ -66,17 +76,24 @@ def dollars_exact(amount: Column | str = "Amount") -> Column:
 
 def dollars(amount: Column | str = "Amount") -> Column:
     """Amount in dollars as a double, read as :func:`dollars_exact` reads it."""
-    return dollars_exact(amount).cast("double")
+    return _after_prefix(amount).try_cast("double")
+
+
+# Amounts from here on are added as doubles: as decimals their sum could overflow.
+HUGE_DOLLARS = 1e17
 
 
 def sum_dollars(amount: Column | str = "Amount") -> Column:
-    """Exact sum of the readable dollar amounts as a double; 0 when there are none."""
-    return F.coalesce(F.sum(dollars_exact(amount)).cast("double"), F.lit(0.0))
+    """Sum of the readable dollar amounts as a double, exact below ``HUGE_DOLLARS``; 0 when there are none."""
+    value = dollars(amount)
+    ordinary = F.when(F.abs(value) < HUGE_DOLLARS, dollars_exact(amount).cast("decimal(28,10)"))
+    huge = F.when(F.abs(value) >= HUGE_DOLLARS, value)
+    return F.coalesce(F.sum(ordinary).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(huge), F.lit(0.0))
 
 
 def plain_amount(amount: Column | str = "Amount") -> Column:
     """An unprefixed amount (``92.76``) as a double; null if unreadable."""
-    return _col(amount).try_cast("double")
+    return _number_text(_col(amount)).try_cast("double")
 
 
 def int_field(text: Column | str) -> Column:

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import (
     dollars,
-    dollars_exact,
-    sum_dollars,
     event_time,
     hour_of_time,
     int_field,
     is_fraud,
     is_legit,
+    sum_dollars,
 )
 from swipeflow.operators.topk import top_k_per_group
 
@@ -163,11 +162,10 @@ def error_type_counts(df: DataFrame) -> DataFrame:
 def top_users_by_month(df: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` users with the highest spending per month; ties by user text."""
     spend = (
-        df.select("User", int_field("Year").alias("year"), int_field("Month").alias("month"),
-                  dollars_exact().alias("d"))
+        df.select("User", int_field("Year").alias("year"), int_field("Month").alias("month"), "Amount")
         .where(F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("year", "month", F.col("User").alias("user"))
-        .agg(F.coalesce(F.sum("d"), F.lit(0)).alias("spend"))
+        .agg(sum_dollars().alias("spend"))
     )
     # Catalyst keeps only the best k rows per month in each task before the
     # shuffle (a partial window group limit), so a month's ranking never
@@ -182,11 +180,10 @@ def top_merchants_by_spend(df: DataFrame, k: int = 10) -> DataFrame:
     The final ordering is a take-ordered: each task keeps its own best ``k``
     merchants and only those reach the single output task.
     """
-    d = dollars_exact()
     spend = (
-        df.where(is_legit() & d.isNotNull() & F.col("Merchant_Name").isNotNull())
+        df.where(is_legit() & dollars().isNotNull() & F.col("Merchant_Name").isNotNull())
         .groupBy(F.col("Merchant_Name").alias("merchant_name"))
-        .agg(F.sum(d).alias("spend"), F.count(F.lit(1)).alias("txns"))
+        .agg(sum_dollars().alias("spend"), F.count(F.lit(1)).alias("txns"))
     )
     order = [F.col("spend").desc(), F.col("merchant_name").asc()]
     best = spend.orderBy(*order).limit(k)
@@ -204,13 +201,21 @@ def merchant_monthly_change(df: DataFrame) -> DataFrame:
         .where(F.col("merchant_name").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
         .groupBy("merchant_name", "year", "month")
         .agg(F.count(F.lit(1)).alias("txns"))
-        .withColumn("_ym", F.col("year") * 12 + F.col("month") - 1)
     )
-    prev = monthly.select(
-        F.col("merchant_name").alias("_m"), (F.col("_ym") + 1).alias("_next"), F.col("txns").alias("prev_txns"),
+    # Only months 1 to 12 follow one another; stray month numbers have no neighbours.
+    december = F.col("month") == 12
+    prev = monthly.where(F.col("month").between(1, 12)).select(
+        F.col("merchant_name").alias("_m"),
+        (F.col("year").cast("long") + december.cast("long")).alias("_y"),
+        F.when(december, 1).otherwise(F.col("month") + 1).alias("_next"),
+        F.col("txns").alias("prev_txns"),
     )
     joined = monthly.join(
-        prev, (monthly["merchant_name"] == prev["_m"]) & (monthly["_ym"] == prev["_next"]), "left",
+        prev,
+        (monthly["merchant_name"] == prev["_m"])
+        & (monthly["year"] == prev["_y"])
+        & (monthly["month"] == prev["_next"]),
+        "left",
     )
     return joined.select(
         "merchant_name", "year", "month", "txns",

@@ -24,9 +24,9 @@ from swipeflow.schemas import (
 )
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks import jdbc, paths
-from swipeflow.sinks.lakes import guard_compaction_target, write_csv
+from swipeflow.sinks.lakes import SinkGuardError, guard_compaction_target, write_csv
 from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files
-from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_lake, read_table
+from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
 
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -164,19 +164,11 @@ def compact_csv_folder(spark: SparkSession, source: str, target: str, schema: st
     guard_compaction_target(spark, source, target)
     lines = (
         spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", header)
-        .option("nullValue", NULL_MARKER).option("emptyValue", "").csv(source)
+        .option("lineSep", "\n").option("nullValue", NULL_MARKER).option("emptyValue", "").csv(source)
     )
     compact_lines(lines, target, files, header)
 
 
-def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A headerless CSV folder in the lake's dialect, with empty text kept apart from null."""
-    return (
-        spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", False)
-        .option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)
-    )
-
-
 def fraud_lake_compaction(spark: SparkSession, folder: str, files: int = 1) -> DataFrame:
     """The fraud lake rewritten as ``files`` files in a separate folder, read back."""
     target = f"{fresh_dir(spark, 'fraud-compaction')}/compacted"
@@ -193,7 +185,16 @@ def compact_report_lake(lines: DataFrame, target: str) -> None:
     the matching ``partitionBy`` on the values named by the folder itself, so
     a line never changes folder and, inside a partition folder, its year and
     month are the folder's, as a partitioned lake stores them.
+
+    Lines of any other folder, and a target that already exists, raise: the
+    first would be lost, and a second run would double every line.
     """
+    if paths.exists(lines.sparkSession, target):
+        raise SinkGuardError(f"compaction target {target} already exists")
+    known = r"^(Year=[^/]*(/Month=[^/]*)?)?$"
+    strays = lines.where(~F.coalesce(F.col("folder").rlike(known), F.lit(False))).select("folder").take(1)
+    if strays:
+        raise ValueError(f"folder {strays[0]['folder']!r} fits no layout of the report lake")
     year_dir = F.regexp_extract(F.col("folder"), r"^Year=([^/]*)", 1)
     month_dir = F.regexp_extract(F.col("folder"), r"/Month=([^/]*)$", 1)
     flat = lines.where(F.col("folder") == "").select(*REPORT_COLUMNS)

@@ -19,8 +19,8 @@ from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks.lakes import start_parquet_stream
 from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
-from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_lake, read_table
-from swipeflow.sources.topics import TopicSource, parallel_topic, stream_messages
+from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
+from swipeflow.sources.topics import TopicSource, table_topic, stream_messages
 from swipeflow.streaming import alerts, feeds, monitors
 
 _FEED_DDL = ", ".join(
@@ -42,16 +42,9 @@ def _report_rows(spark: SparkSession, lake: str, partitioned: bool = False) -> D
     return df.withColumn("Amount", F.col("Amount").cast("float"))
 
 
-def _headerless(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (
-        spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", False)
-        .option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)
-    )
-
-
 def _clean(spark: SparkSession, folder: str, keep_unknown: bool, partitioned: bool) -> DataFrame:
     work = fresh_dir(spark, "clean-stream")
-    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,), fail_on_data_loss=False)
+    src = table_topic(folder, topics=(TOPIC_JSON,), fail_on_data_loss=False)
     drain(feeds.start_clean_stream(spark, src, f"{work}/lake", f"{work}/checkpoint",
                                    keep_unknown=keep_unknown, partitioned=partitioned,
                                    trigger="availableNow"))
@@ -76,33 +69,33 @@ def clean_transactions_keep_unknown(spark: SparkSession, folder: str) -> DataFra
 def delimited_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-column headerless feed built from the delimited topic."""
     work = fresh_dir(spark, "delimited-feed")
-    src = parallel_topic(spark, folder, topics=(TOPIC_DELIMITED,))
+    src = table_topic(folder, topics=(TOPIC_DELIMITED,))
     drain(feeds.start_delimited_feed(spark, src, f"{work}/feed", f"{work}/checkpoint",
                                      trigger="availableNow"))
-    return _headerless(spark, f"{work}/feed", _FEED_DDL)
+    return read_headerless(spark, f"{work}/feed", _FEED_DDL)
 
 
 def fraud_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud-only headerless feed built from the JSON topic."""
     work = fresh_dir(spark, "fraud-feed")
-    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,), starting_offsets="latest")
+    src = table_topic(folder, topics=(TOPIC_JSON,), starting_offsets="latest")
     drain(feeds.start_fraud_feed(spark, src, f"{work}/feed", f"{work}/checkpoint", trigger="availableNow"))
-    return _headerless(spark, f"{work}/feed", text_struct(TXN_COLUMNS))
+    return read_headerless(spark, f"{work}/feed", text_struct(TXN_COLUMNS))
 
 
 def raw_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-null JSON-topic payload, archived as one text line."""
+    """Every JSON-topic payload, archived as one text line; null for null payloads."""
     work = fresh_dir(spark, "raw-archive")
-    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,))
+    src = table_topic(folder, topics=(TOPIC_JSON,))
     drain(feeds.start_raw_archive(spark, src, f"{work}/archive", f"{work}/checkpoint",
                                   trigger="availableNow"))
-    return spark.read.text(f"{work}/archive").select(F.col("value").alias("line"))
+    return feeds.read_archive(spark, f"{work}/archive")
 
 
 def merchant_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The six-column merchant feed built from the spaced-key topic."""
     work = fresh_dir(spark, "merchant-feed")
-    src = parallel_topic(spark, folder, topics=("card-txn-spaced",))
+    src = table_topic(folder, topics=("card-txn-spaced",))
     drain(feeds.start_merchant_feed(spark, src, f"{work}/feed", f"{work}/checkpoint",
                                     trigger="availableNow"))
     return (
@@ -126,7 +119,7 @@ def publish_clean_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_alerts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud alert table after merging every fraud-flagged JSON message."""
     work = fresh_dir(spark, "fraud-alerts")
-    src = parallel_topic(spark, folder, topics=(TOPIC_JSON,))
+    src = table_topic(folder, topics=(TOPIC_JSON,))
     drain(alerts.start_alert_merge(spark, src, f"{work}/alerts", f"{work}/checkpoint", trigger="availableNow"))
     return alerts.read_alerts(spark, f"{work}/alerts")
 
@@ -134,7 +127,7 @@ def fraud_alerts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def _monitor(spark: SparkSession, folder: str, build, keys: list[str], label: str,
              topics: tuple[str, ...] = ()) -> DataFrame:
     work = fresh_dir(spark, label)
-    stream = stream_messages(spark, parallel_topic(spark, folder, topics=topics))
+    stream = stream_messages(spark, table_topic(folder, topics=topics))
     drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", trigger="availableNow",
                            state_partitions=spark.sparkContext.defaultParallelism))
     return read_result_log(spark, f"{work}/result", keys)
@@ -187,7 +180,7 @@ def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     still joins (or merges) the session it belongs to.
     """
     work = fresh_dir(spark, "card-sessions")
-    stream = monitors.card_events(stream_messages(spark, parallel_topic(spark, folder, topics=(TOPIC_JSON,))))
+    stream = monitors.card_events(stream_messages(spark, table_topic(folder, topics=(TOPIC_JSON,))))
     drain(start_parquet_stream(stream, f"{work}/events", f"{work}/checkpoint", trigger="availableNow"))
     return card_sessions(spark.read.parquet(f"{work}/events"))
 
@@ -230,7 +223,7 @@ GROUP BY value
 """
 
 RAW_ARCHIVE_SQL = """
-SELECT decode(value) AS line FROM txn_messages WHERE topic = 'card-txn' AND value IS NOT NULL
+SELECT decode(value) AS line FROM txn_messages WHERE topic = 'card-txn'
 """
 
 _KEYS = {

@@ -57,16 +57,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
-
-
-def ensure_parallelism(df, min_partitions: int | None = None):
-    """``df`` spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A scan yields one task per file split, so a small or unsplittable input
-    can leave an iterative job (model fitting) on a single core.  Inputs that
-    already have enough partitions are returned untouched, without a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

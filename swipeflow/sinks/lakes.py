@@ -80,8 +80,8 @@ def start_csv_stream(df: DataFrame, path: str, checkpoint: str, header: bool = T
 
 
 def start_text_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                      query_name: str | None = None) -> StreamingQuery:
-    """Append one line per row of a single text column under ``path``."""
+                      query_name: str | None = None, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append one line per row under ``path``: the one text column besides those in ``partition_by``."""
     guard_new_checkpoint(df.sparkSession, path, checkpoint)
     writer = (
         df.writeStream.format("text")
@@ -90,6 +90,8 @@ def start_text_stream(df: DataFrame, path: str, checkpoint: str, trigger: str |
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
@@ -138,6 +140,8 @@ def guard_compaction_target(spark: SparkSession, source: str, target: str) -> No
     """
     if paths.overlaps(spark, source, target):
         raise SinkGuardError(f"compaction target {target} overlaps its source {source}")
+    if paths.exists(spark, f"{target.rstrip('/')}/_spark_metadata"):
+        raise SinkGuardError(f"compaction target {target} holds the log of a stream")
     for sink in running_sink_paths(spark):
         if paths.overlaps(spark, sink, target):
             raise SinkGuardError(f"compaction target {target} overlaps running sink {sink}")

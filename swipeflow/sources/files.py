@@ -45,6 +45,18 @@ def read_headered_csv(spark: SparkSession, path: str, columns: list[str] = TXN_C
     return df.fillna("")
 
 
+def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A headerless CSV folder in the lake's dialect, with empty text kept apart from null.
+
+    Rows end at line feeds only: the reader would otherwise take a carriage
+    return inside the first row's values for the row separator.
+    """
+    return (
+        spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", False).option("lineSep", "\n")
+        .option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)
+    )
+
+
 def read_lake(spark: SparkSession, path: str, keep_empty: bool = False,
               partition_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read a report lake with the fixed eight-column text schema.

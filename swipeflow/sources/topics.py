@@ -62,11 +62,6 @@ def table_topic(folder: str, table: str = "txn_messages", topics: tuple[str, ...
     return TopicSource(topics=topics, path=folder, file_glob=f"{table}.parquet", **kwargs)
 
 
-def parallel_topic(spark: SparkSession, folder: str, topics: tuple[str, ...] = (), **kwargs) -> TopicSource:
-    """:func:`table_topic` spread over the session's default parallelism."""
-    return table_topic(folder, topics=topics, spread=spark.sparkContext.defaultParallelism, **kwargs)
-
-
 def _folder_form(spark: SparkSession, source: TopicSource) -> TopicSource:
     # A file stream watches a folder; a single file is watched as its folder
     # filtered to that file name, and a table written as a folder of part
