@@ -7,7 +7,8 @@ tokens.  A two-level bitmap marks the buckets in use, so the next rank is the
 lowest set bit; entries whose pair has changed since are skipped.  A merge
 costs a logarithm at most, so a piece of a million letters is no problem.
 
-Pieces repeat, so each worker keeps the ids of recent ones in a bounded table.
+Pieces repeat, so each worker keeps the ids of recent ones in a bounded table,
+and the new pieces of neighbouring texts are merged through one queue.
 Documents are handled inside Arrow batches, without a shuffle.
 
 Defined results: a null text counts as empty and has no ids; special tokens in
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,125 +35,201 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REMEMBERED_PIECES = 250_000
 #: Longer pieces are rare and not remembered.
 LONG_PIECE = 64
-#: Longer texts are split piece by piece instead of into one list.
-LONG_TEXT = 1 << 20
-WORD_SHIFT = 8
-WORD_MASK = 255
+#: Texts are encoded in groups of so many characters; a longer one goes in runs of pieces.
+GROUP_CHARS = 1 << 17
+PIECES_AT_ONCE = 1 << 16
+IDS_AT_ONCE = 1 << 16
+#: Room for an id; the last one stands for no token.
+ID_BITS = 20
+NO_TOKEN = (1 << ID_BITS) - 1
+#: Ranks below one upper flag of the bitmap, and ranks in all.
+NODE = 256
+MOST_RANKS = 1 << 18
 
 
 class RankQueue:
-    """Positions by merge rank; gives the lowest rank's leftmost position first."""
-
-    def __init__(self) -> None:
+    """Positions by merge rank, in buckets; two levels of flags mark the ranks in use."""
+
+    def __init__(self, ranks: np.ndarray) -> None:
+        """Queue every position whose entry in ``ranks`` is not negative."""
+        positions = np.flatnonzero(ranks >= 0)
+        positions = positions[np.argsort(ranks[positions], kind="stable")]
+        used, starts = np.unique(ranks[positions], return_index=True)
+        ordered, bounds = positions.tolist(), [*starts.tolist(), len(positions)]
         self.buckets: dict[int, list[int]] = {}
-        self.words: dict[int, int] = {}
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> WORD_SHIFT
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & WORD_MASK)
-        self.top |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        """The next rank and position; the queue must not be empty."""
-        top = self.top
-        word = (top & -top).bit_length() - 1
-        bits = self.words[word]
-        rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        bits &= bits - 1
-        self.words[word] = bits
-        if not bits:
-            self.top = top & (top - 1)
-        return rank, bucket.pop()
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n, rank_of, queue = len(piece), ranks.get, RankQueue()
-    push, pop = queue.push, queue.pop
-    # Linked list of tokens: where the next one starts, and where the one before does.
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    pair_rank = [rank_of(piece[i : i + 2]) for i in range(n - 1)]
-    pair_rank += [None, None]
-    for position, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, position)
-    while queue.top:
-        rank, first = pop()
-        if pair_rank[first] != rank:
-            continue
-        gone = after[first]
-        second = after[gone]
-        after[first], before[second], pair_rank[gone] = second, first, None
-        # The merged token makes new pairs with its neighbours.
-        rank = rank_of(piece[first : after[second]]) if second < n else None
-        pair_rank[first] = rank
-        if rank is not None:
-            push(rank, first)
-        left = before[first]
-        if left >= 0:
-            rank = rank_of(piece[left:second])
-            pair_rank[left] = rank
-            if rank is not None:
-                push(rank, left)
-    ids, position = [], 0
-    while position < n:
-        ids.append(ranks[piece[position : after[position]]])
-        position = after[position]
-    return ids
-
-
-class PieceIds(dict):
-    """Packed ids of pieces, computed on first use.
-
-    When too many are held, they become the older half: pieces still in use
-    return from it, the others are forgotten at the next turn.
-    """
+        self.lower, self.upper = bytearray(MOST_RANKS), bytearray(MOST_RANKS // NODE)
+        for rank, start, end in zip(used.tolist(), bounds, bounds[1:], strict=False):
+            self.open(rank, ordered[start:end])
+
+    def open(self, rank: int, bucket: list[int]) -> None:
+        """Start the bucket of an unused rank."""
+        self.buckets[rank] = bucket
+        self.lower[rank] = self.upper[rank // NODE] = 1
+
+    def lowest(self) -> int:
+        """The lowest rank in use; the queue must not be empty."""
+        return self.lower.find(1, self.upper.find(1) * NODE)
+
+    def close(self, rank: int) -> None:
+        """Forget the bucket of a rank."""
+        del self.buckets[rank]
+        self.lower[rank] = 0
+        node = rank // NODE
+        if self.lower.find(1, node * NODE, (node + 1) * NODE) < 0:
+            self.upper[node] = 0
+
+
+class Merger:
+    """Merges pieces into token ids by the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-        self.older: dict[str, bytes] = {}
-        self.packed = [rank.to_bytes(4, "little") for rank in range(max(ranks.values(), default=0) + 1)]
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = b"".join([self.packed[rank] for rank in merge(piece.encode(), self.ranks)])
-        if len(piece) <= LONG_PIECE:
-            if len(self) >= REMEMBERED_PIECES:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
+        if max(ranks.values()) >= MOST_RANKS:
+            raise ValueError(f"a vocabulary may have {MOST_RANKS} ranks at most")
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], "<u4")
+        self.first_pairs = np.full((256, 256), -1, np.int64)
+        #: Rank of two neighbouring tokens, by both ids in one number.
+        self.pairs: dict[int, int] = {}
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.first_pairs[token[0], token[1]] = rank
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.pairs[left << ID_BITS | right] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece.
+
+        All pieces share one queue.  They lie in one buffer with a byte between
+        them, which stands for no token, so no pair crosses it.
+        """
+        data = b"\0".join(pieces) + b"\0"
+        n = len(data)
+        ends = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
+        values = np.frombuffer(data, np.uint8)
+        first_ranks = np.full(n + 1, -1, np.int64)
+        first_ranks[: n - 1] = self.first_pairs[values[:-1], values[1:]]
+        first_ranks[ends] = first_ranks[ends - 1] = -1
+        queue, pair_rank = RankQueue(first_ranks), first_ranks.tolist()
+        # Linked list of tokens: where the next one starts, and where the one before does.
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        ids = self.bytes[values].astype(np.int64)
+        ids[ends] = NO_TOKEN
+        ids, whole = [*ids.tolist(), NO_TOKEN], bytearray(b"\1") * n
+        rank_of, bucket_of, open_bucket = self.pairs.get, queue.buckets.get, queue.open
+        while queue.buckets:
+            rank = queue.lowest()
+            bucket = queue.buckets[rank]
+            while bucket:
+                first = heappop(bucket)
+                if pair_rank[first] != rank:  # the pair has changed since
+                    continue
+                gone = after[first]
+                second = after[gone]
+                after[first], before[second], pair_rank[gone] = second, first, -1
+                ids[first], whole[gone] = rank, 0
+                # The merged token makes new pairs with its neighbours.
+                left = before[first]
+                right_rank = pair_rank[first] = rank_of(rank << ID_BITS | ids[second], -1)
+                left_rank = pair_rank[left] = rank_of(ids[left] << ID_BITS | rank, -1)
+                if right_rank >= 0:
+                    waiting = bucket_of(right_rank)
+                    if waiting is None:
+                        open_bucket(right_rank, [first])
+                    else:
+                        heappush(waiting, first)
+                if left_rank >= 0:
+                    waiting = bucket_of(left_rank)
+                    if waiting is None:
+                        open_bucket(left_rank, [left])
+                    else:
+                        heappush(waiting, left)
+                if 0 <= right_rank < rank or 0 <= left_rank < rank:
+                    break
+            if not bucket:
+                queue.close(rank)
+        kept = np.frombuffer(whole, np.bool_).copy()
+        kept[ends] = False
+        packed = np.array(ids[:n], "<u4")[kept].tobytes()
+        bounds = [0, *(4 * np.cumsum(kept)[ends]).tolist()]
+        return [packed[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
 
 
 class Codec:
-    """Encodes texts to packed little-endian 32-bit ids, and back to bytes."""
+    """Encodes texts to packed little-endian 32-bit ids, and back to bytes.
+
+    Ids of recent pieces are remembered.  When too many are held, they become
+    the older half: pieces still in use return from it, the others are
+    forgotten at the next turn.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
-        self.pieces = PieceIds(ranks)
+        self.ranks = ranks
+        self.merger = Merger(ranks)
         self.split = regex.compile(pattern)
-        self.tokens = dict(zip(ranks.values(), ranks.keys(), strict=True))
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.array([len(token) for token in tokens])
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Add the ids of new pieces to the recent ones."""
+        unknown = []
+        for piece in pieces:
+            ids = self.older.get(piece)
+            if ids is None:
+                data = piece.encode()
+                rank = self.ranks.get(data)
+                if rank is None:
+                    unknown.append((piece, data))
+                    continue
+                ids = rank.to_bytes(4, "little")
+            self.recent[piece] = ids
+        if unknown:
+            names, contents = zip(*unknown, strict=True)
+            self.recent.update(zip(names, self.merger.merge(contents), strict=True))
+
+    def encode_split(self, texts: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as their pieces."""
+        used = set().union(*texts)
+        new = used.difference(self.recent)
+        if len(self.recent) + len(new) > REMEMBERED_PIECES:
+            self.older, self.recent, new = self.recent, {}, used
+        self.learn(new)
+        ids = [b"".join(map(self.recent.__getitem__, pieces)) for pieces in texts]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del self.recent[piece]
+        return ids
 
-    def encode(self, text: str) -> bytes:
-        found: Iterable[str] = (
-            self.split.findall(text) if len(text) < LONG_TEXT else (m[0] for m in self.split.finditer(text))
-        )
-        return b"".join(map(self.pieces.__getitem__, found))
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text; the new pieces of neighbouring texts are merged together."""
+        group, size = [], 0
+        for text in texts:
+            if size + len(text) > GROUP_CHARS:
+                yield from self.encode_split(group)
+                group, size = [], 0
+            if len(text) > GROUP_CHARS:
+                pieces = (match[0] for match in self.split.finditer(text))
+                yield b"".join(self.encode_split([some])[0] for some in batched(pieces, PIECES_AT_ONCE))
+            else:
+                group.append(self.split.findall(text))
+                size += len(text)
+        yield from self.encode_split(group)
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        parts = []
+        for at in range(0, len(ids), 4 * IDS_AT_ONCE):
+            some = np.frombuffer(ids[at : at + 4 * IDS_AT_ONCE], "<u4")
+            sizes = self.token_sizes[some]
+            ends = np.cumsum(sizes)
+            places = np.repeat(self.token_starts[some] - ends + sizes, sizes) + np.arange(ends[-1])
+            parts.append(self.token_bytes[places].tobytes())
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=2)
@@ -173,7 +251,7 @@ def encoded(text: Column, folder: str | None = None, name: str = "byte_bpe_50k.t
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(rank_file(folder, name))
-        return pa.array([own.encode(value.as_py() or "") for value in texts], pa.binary())
+        return pa.array(list(own.encode_all(value.as_py() or "" for value in texts)), pa.binary())
 
     return encode(text)
 
