@@ -73,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--topic-path")
     p.add_argument("--topic")
     p.add_argument("--delimited", action="store_true")
+    p.add_argument("--first-partition", type=int, default=0,
+                   help="number of the first partition written to --topic-path; earlier runs must not have used it")
 
     p = sub.add_parser("load-report", help="replace the report table with one period of the lake")
     p.add_argument("--lake", required=True)
@@ -155,7 +157,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.brokers:
             publish_to_kafka(messages, args.brokers)
         else:
-            publish_to_files(messages, args.topic_path)
+            publish_to_files(messages, args.topic_path, first_partition=args.first_partition)
     elif args.command == "load-report":
         target = jdbc.JdbcTable.from_env(args.url, args.table, args.driver)
         loads.load_report_from_lake(spark, args.lake, target, period(args.year), period(args.month),

@@ -32,6 +32,16 @@ def payload_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+def json_object_text(value: Column | str = "value") -> Column:
+    """The payload as text if it is one JSON value and nothing more, else null.
+
+    The JSON functions read the first value and ignore what follows it, which
+    would hide a second transaction in the same payload.
+    """
+    text = payload_text(value)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, text)
+
+
 def decode_json(df: DataFrame, value: str = "value", keys: list[str] = TXN_JSON_KEYS,
                 names: list[str] = TXN_COLUMNS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode a JSON payload column into one text column per transaction field.
@@ -45,7 +55,7 @@ def decode_json(df: DataFrame, value: str = "value", keys: list[str] = TXN_JSON_
     fields are read from that struct: reading fields straight off the parser
     would make the optimizer split it into one parse per field.
     """
-    parsed = df.select(*keep, F.from_json(payload_text(value), text_struct(keys)).alias("_json"))
+    parsed = df.select(*keep, F.from_json(json_object_text(value), text_struct(keys)).alias("_json"))
     return parsed.select(*keep, *[F.col("_json").getField(k).alias(n) for k, n in zip(keys, names)])
 
 

@@ -28,6 +28,8 @@ from swipeflow.sinks.lakes import SinkGuardError, guard_compaction_target, write
 from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
 
+#: Columns that split the report table into parts read in parallel.
+PERIOD = ("Year", "Month")
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
@@ -103,7 +105,7 @@ def report_load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Load every lake line with a real year into a fresh report table; read it back."""
     target = embedded_report_table(spark, "report-load-all")
     load_report(_lake_lines(spark, folder).select(*REPORT_COLUMNS), target)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, split_by=PERIOD)
 
 
 def report_load_period(spark: SparkSession, folder: str, year: int | None = 2002,
@@ -111,14 +113,14 @@ def report_load_period(spark: SparkSession, folder: str, year: int | None = 2002
     """Load one year and month (integers) into a fresh report table; read it back."""
     target = embedded_report_table(spark, "report-load-period")
     load_report(_lake_lines(spark, folder).select(*REPORT_COLUMNS), target, year, month)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, split_by=PERIOD)
 
 
 def report_load_year_text(spark: SparkSession, folder: str, year: str = "2003") -> DataFrame:
     """Load the lines whose year is exactly the given text; read the table back."""
     target = embedded_report_table(spark, "report-load-year")
     load_report(_lake_lines(spark, folder).select(*REPORT_COLUMNS), target, year, None)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, split_by=PERIOD)
 
 
 def report_replace_period(spark: SparkSession, folder: str, year: int = 2002, month: int = 10) -> DataFrame:
@@ -128,7 +130,7 @@ def report_replace_period(spark: SparkSession, folder: str, year: int = 2002, mo
     flat = lines.where(~F.col("part_file").contains("/")).select(*REPORT_COLUMNS)
     load_report(flat, target)
     replace_report_period(spark, lines.select(*REPORT_COLUMNS), target, year, month)
-    return jdbc.read(spark, target)
+    return jdbc.read(spark, target, split_by=PERIOD)
 
 
 def report_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +142,7 @@ def report_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     target = embedded_report_table(spark, "report-reconcile")
     lines = _lake_lines(spark, folder).select(*REPORT_COLUMNS)
     load_report(lines, target)
-    return reconcile_periods(lines_of_period(lines), jdbc.read(spark, target))
+    return reconcile_periods(lines_of_period(lines), jdbc.read(spark, target, split_by=PERIOD))
 
 
 # --- Compaction -------------------------------------------------------------

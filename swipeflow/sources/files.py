@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipeflow.schemas import REPORT_COLUMNS, TXN_COLUMNS, text_struct
 
@@ -27,22 +30,33 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
+def plain_name(header: str) -> str:
+    """A header cell as a column name: ``Is Fraud?`` reads as ``Is_Fraud``."""
+    return re.sub(r"\W+", "_", header.strip()).strip("_")
+
+
 def read_headered_csv(spark: SparkSession, path: str, columns: list[str] = TXN_COLUMNS,
-                      header_names: list[str] | None = None) -> DataFrame:
+                      header_names: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """The source feed: headered CSV, every field text, empty cells as ``""``.
 
-    Fields bind by position to ``columns``.  When ``header_names`` is given,
-    each file's header must carry exactly those names in order, and a file
-    whose header disagrees raises instead of binding values to the wrong
-    fields.
+    Fields bind to ``columns`` by their names in the header (``header_names``
+    if these differ), in whatever order the files hold them.  A missing name
+    raises, and so does a file whose header differs from the first one's.
+
+    Large files are split over many tasks.  Values may then hold no line
+    break: a record with too few or too many fields raises.  ``multi_line``
+    allows line breaks and reads each file in one task.
     """
-    reader = spark.read.options(**LAKE_CSV_OPTIONS).option("header", True)
-    if header_names is not None:
-        df = reader.schema(text_struct(header_names)).option("enforceSchema", False).csv(path)
-        df = df.toDF(*columns)
-    else:
-        df = reader.schema(text_struct(columns)).csv(path)
-    return df.fillna("")
+    reader = spark.read.options(**LAKE_CSV_OPTIONS | {"multiLine": str(multi_line).lower()}).option("header", True)
+    found = reader.csv(path).columns
+    places = {plain_name(name): i for i, name in enumerate(found)}
+    missing = [name for name in header_names or columns if plain_name(name) not in places]
+    if missing:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    rows = reader.schema(text_struct(found)).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    rows = rows.toDF(*[f"field_{i}" for i in range(len(found))])
+    bound = [F.col(f"field_{places[plain_name(h)]}").alias(c) for h, c in zip(header_names or columns, columns)]
+    return rows.select(*bound).fillna("")
 
 
 def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:

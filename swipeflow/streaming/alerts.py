@@ -28,6 +28,10 @@ from swipeflow.sources.topics import TopicSource, stream_messages
 
 ALERT_KEYS = ["topic", "partition", "offset"]
 ALERT_FIELDS = ["User", "Card", "Merchant_Name", "Amount"]
+ALERT_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, "
+    "User string, Card string, Merchant_Name string, Amount string"
+)
 
 
 def fraud_alerts(messages: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def merge_alerts(alerts: DataFrame, table: str) -> None:
                     & (F.col("offset") >= r["lo"])
                     for r in starts
                 ])
-                held = spark.read.parquet(table).where(scope).select(*ALERT_KEYS)
+                held = spark.read.schema(ALERT_SCHEMA).parquet(table).where(scope).select(*ALERT_KEYS)
                 new = new.join(held, ALERT_KEYS, "left_anti")
         new.write.mode("append").partitionBy("topic", "partition").parquet(table)
     finally:
@@ -60,9 +64,10 @@ def merge_alerts(alerts: DataFrame, table: str) -> None:
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:
-    """The alert table's rows."""
-    cols = ALERT_KEYS + ["timestamp"] + ALERT_FIELDS
-    return spark.read.parquet(table).select(*cols)
+    """The alert table's rows; none while the table holds no alert."""
+    if not paths.exists(spark, table):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(table).select(*ALERT_KEYS, "timestamp", *ALERT_FIELDS)
 
 
 def start_alert_merge(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import converted_amount, plain_amount, sum_dollars
+from swipeflow.operators import messages
 from swipeflow.operators.card_analytics import merchant_monthly_change
 from swipeflow.plans import loads, streams
-from swipeflow.schemas import REPORT_COLUMNS
+from swipeflow.schemas import REPORT_COLUMNS, TXN_JSON_KEYS
 from swipeflow.sinks.lakes import SinkGuardError, write_csv
 from swipeflow.sources.files import read_headerless
+from swipeflow.streaming import alerts
 
 PAYLOADS = [None, "", '{"a":\n"b"}', "x\ry", "plain é", "x\r\n", "plain é"]
 
@@ -59,3 +63,21 @@ def test_report_compaction_never_doubles_or_loses_lines(spark, tmp_path):
     loads.compact_report_lake(line.withColumn("folder", F.lit("")), target)
     with pytest.raises(SinkGuardError):
         loads.compact_report_lake(line.withColumn("folder", F.lit("")), target)
+
+
+def test_payloads_with_more_than_one_object_are_unreadable(spark):
+    good = json.dumps(dict.fromkeys(TXN_JSON_KEYS, "1"))
+    # Payloads made up for the test: one object, two objects, and text after an object.
+    payloads = [good, good + good, good + "," + good, good + " tail"]
+    rows = [("card-txn", 0, i, text.encode()) for i, text in enumerate(payloads)]
+    found = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    assert {r["offset"]: r["reason"] for r in messages.quarantine_reasons(found).collect()} == dict.fromkeys((1, 2, 3), "not_json")
+    assert [r["offset"] for r in messages.readable_messages(found).collect()] == [0]
+    assert [r["User"] for r in messages.decode_json_messages(found).orderBy("offset").collect()] == ["1", None, None, None]
+    assert {r["messages"] for r in messages.payload_key_census(found).collect()} == {1}
+
+
+def test_alert_table_without_alerts_is_empty(spark, scratch):
+    assert alerts.read_alerts(spark, f"{scratch}/none").count() == 0
+    alerts.merge_alerts(spark.createDataFrame([], alerts.ALERT_SCHEMA), f"{scratch}/empty")
+    assert alerts.read_alerts(spark, f"{scratch}/empty").count() == 0

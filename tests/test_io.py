@@ -38,6 +38,29 @@ def test_headered_csv_with_wrong_header_is_rejected(spark, scratch):
     assert read_headered_csv(spark, path, columns=["x", "y"], header_names=["a", "b"]).collect()[0].y == "2"
 
 
+def test_headered_csv_binds_by_name_and_splits_large_files(spark, scratch):
+    path = os.path.join(scratch, "reordered.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Is Fraud?,User\n" + "No,7\n" * 200_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        df = read_headered_csv(spark, path, columns=["User", "Is_Fraud"])
+        assert df.rdd.getNumPartitions() > 1
+        assert df.distinct().collect() == [("7", "No")] and df.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_headered_csv_with_a_broken_record_raises(spark, scratch):
+    path = os.path.join(scratch, "broken.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('a,b\n1,"x\ny"\n')  # a line break inside a value, made up for the test
+    with pytest.raises(Exception):
+        read_headered_csv(spark, path, columns=["a", "b"]).collect()
+    assert read_headered_csv(spark, path, columns=["a", "b"], multi_line=True).collect()[0].b == "x\ny"
+
+
 def test_lake_round_trip_keeps_empty_text_apart_from_null(spark, scratch):
     # Report lines made up for the test: padded city, empty state, null amount.
     rows = [("1/9/2002", "2002", "9", "6:21:00", "3218160.0", " La Verne ", "", "No"),

@@ -67,12 +67,20 @@ def test_partitioned_and_flat_lakes_load_the_same_rows(spark, small, scratch):
     b = loads.embedded_report_table(spark, "parted")
     loads.load_report_from_lake(spark, f"{scratch}/flat", a, 2002, 10, preview=False)
     rows = loads.load_report_from_lake(spark, f"{scratch}/parted", b, 2002, 10, partitioned=True, preview=False)
-    assert "PartitionFilters: [isnotnull(Year" in rows._jdf.queryExecution().executedPlan().toString() or \
-        "PartitionFilters" in rows._jdf.queryExecution().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert same_rows(rows_of_spark(jdbc.read(spark, a)), rows_of_spark(jdbc.read(spark, b)))
     assert jdbc.read(spark, a).count() > 0
 
 
+def test_table_is_read_in_one_part_per_period(spark, small):
+    target = loads.embedded_report_table(spark, "parts")
+    loads.load_report(_lines(spark, small), target)
+    parts = jdbc.read(spark, target, split_by=("Year", "Month"))
+    assert parts.rdd.getNumPartitions() > 1
+    assert same_rows(rows_of_spark(parts), rows_of_spark(jdbc.read(spark, target)))
+
+
 def test_compaction_keeps_rows_and_refuses_overlap(spark, small, scratch):
     src = f"{scratch}/fraud"
     lines = spark.read.parquet(f"{small}/fraud_lake.parquet").drop("part_file")
