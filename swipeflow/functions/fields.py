@@ -85,8 +85,17 @@ HUGE_DOLLARS = 1e17
 
 def sum_dollars(amount: Column | str = "Amount") -> Column:
     """Sum of the readable dollar amounts as a double, exact below ``HUGE_DOLLARS``; 0 when there are none."""
-    value = dollars(amount)
-    ordinary = F.when(F.abs(value) < HUGE_DOLLARS, dollars_exact(amount).cast("decimal(28,10)"))
+    return _sum_numbers(_after_prefix(amount))
+
+
+def sum_plain_amounts(amount: Column | str = "Amount") -> Column:
+    """Sum of the readable unprefixed amounts, added as :func:`sum_dollars` adds them."""
+    return _sum_numbers(_number_text(_col(amount)))
+
+
+def _sum_numbers(text: Column) -> Column:
+    value = text.try_cast("double")
+    ordinary = F.when(F.abs(value) < HUGE_DOLLARS, text.try_cast(DOLLARS_DECIMAL).cast("decimal(28,10)"))
     huge = F.when(F.abs(value) >= HUGE_DOLLARS, value)
     return F.coalesce(F.sum(ordinary).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(huge), F.lit(0.0))
 
@@ -96,6 +105,11 @@ def plain_amount(amount: Column | str = "Amount") -> Column:
     return _number_text(_col(amount)).try_cast("double")
 
 
+def place_name(text: Column | str) -> Column:
+    """A city or state in upper case, without surrounding white space."""
+    return F.upper(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))
+
+
 def int_field(text: Column | str) -> Column:
     """A year, month or day read as an integer after trimming spaces."""
     return F.trim(_col(text)).try_cast("int")

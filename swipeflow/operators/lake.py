@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipeflow.functions.fields import place_name, plain_amount, sum_plain_amounts
+
 
 def lake_folder(part_file: str = "part_file") -> Column:
     """The folder of a stored file: its path without the last element ("" when flat)."""
     return F.regexp_extract(F.col(part_file), r"^(.*)/[^/]*$", 1)
 
 
-def stored_amount(amount: str = "Amount") -> Column:
-    """A stored converted amount as an exact decimal (``1.250976E7`` included); null if unreadable."""
-    return F.col(amount).try_cast("decimal(38,10)")
-
-
 def lake_folder_stats(lines: DataFrame, small_below: int = 4) -> DataFrame:
     """Files, lines, small files and the largest file's line count per folder."""
     per_file = lines.groupBy(lake_folder().alias("folder"), "part_file").agg(
@@ -29,13 +26,16 @@ def lake_folder_stats(lines: DataFrame, small_below: int = 4) -> DataFrame:
     )
 
 
-def _totals(lines: DataFrame, keys: list[Column], online: bool) -> DataFrame:
-    a = stored_amount()
-    aggs = [
+def _figures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(a).cast("double"), F.lit(0.0)).alias("amount_total"),
-        F.count(F.when(a.isNull(), 1)).alias("null_amounts"),
+        sum_plain_amounts().alias("amount_total"),
+        F.count(F.when(plain_amount().isNull(), 1)).alias("null_amounts"),
     ]
+
+
+def _totals(lines: DataFrame, keys: list[Column], online: bool) -> DataFrame:
+    aggs = _figures()
     if online:
         aggs.append(F.count(F.when(F.col("Merchant_City") == "ONLINE", 1)).alias("online_lines"))
     return lines.groupBy(*keys).agg(*aggs)
@@ -49,3 +49,19 @@ def report_monthly_totals(lines: DataFrame) -> DataFrame:
 def report_daily_totals(lines: DataFrame) -> DataFrame:
     """Lines, converted total and unreadable amounts per stored date label."""
     return _totals(lines, [F.col("Transaction_Date").alias("transaction_date")], online=False)
+
+
+def report_totals_by_place(lines: DataFrame) -> DataFrame:
+    """Lines, converted total and unreadable amounts per city, per state and for all lines.
+
+    ``level`` tells the three kinds of rows apart.  Letter case and
+    surrounding white space of the names do not matter; a missing name is "".
+    """
+    places = lines.select(
+        F.coalesce(place_name("Merchant_State"), F.lit("")).alias("state"),
+        F.coalesce(place_name("Merchant_City"), F.lit("")).alias("city"),
+        "Amount",
+    )
+    level = F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city")
+    totals = places.rollup("state", "city").agg(level.alias("level"), *_figures())
+    return totals.select("level", "state", "city", "lines", "amount_total", "null_amounts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipeflow.operators.card_analytics import state_key
+from swipeflow.functions.fields import place_name
 from swipeflow.operators.transactions import side_of_flag
 from swipeflow.schemas import TXN_COLUMNS
 
@@ -19,7 +19,7 @@ FIELD_FORMATS = [
 ]
 
 # Leading and trailing white space, stripped before comparing city names.
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def city_norm(city: str = "Merchant_City") -> Column:
@@ -92,7 +92,7 @@ def city_spelling_variants(df: DataFrame) -> DataFrame:
 
 def merchant_location_conflicts(df: DataFrame) -> DataFrame:
     """Merchants seen in at least two distinct normalised cities."""
-    st = state_key()
+    st = place_name("Merchant_State")
     named = df.where(F.col("Merchant_Name").isNotNull()).select(
         F.col("Merchant_Name").alias("merchant_name"),
         city_norm().alias("city"),

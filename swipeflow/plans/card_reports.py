@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeflow.operators import card_analytics as ca
-from swipeflow.operators import quality, sketches
+from swipeflow.operators import card_history, quality, sketches
 from swipeflow.schemas import TXN_COLUMNS
 from swipeflow.session import table_path
 from swipeflow.sources.files import read_table
@@ -74,6 +74,16 @@ def card_daily_velocity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses of one card in shops of two states within an hour, a sign of a cloned card."""
+    return card_history.impossible_travel(_txn(spark, folder))
+
+
+def compromised_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant, how many of its cards suffered fraud elsewhere within 30 days."""
+    return card_history.compromised_merchants(_txn(spark, folder))
+
+
 def error_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each card error occurs, on how many rows, and how often with fraud."""
     return ca.error_type_counts(_txn(spark, folder, ["Errors", "Is_Fraud"]))
@@ -211,6 +221,30 @@ SELECT "User" AS "user", "Card" AS card, count(*) AS txns,
 FROM card_txn GROUP BY 1, 2
 """
 
+IMPOSSIBLE_TRAVEL_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT "User" AS "user", "Card" AS card, {_EVENT_TIME} AS et, upper(trim("Merchant_State")) AS place
+  FROM card_txn WHERE "Use_Chip" IS DISTINCT FROM 'Online Transaction'
+)
+SELECT a."user", a.card, a.et AS first_time, a.place AS first_place, b.et AS second_time, b.place AS second_place
+FROM t a JOIN t b ON a."user" = b."user" AND a.card = b.card AND a.place <> b.place AND a.place <> '' AND b.place <> ''
+ AND b.et <= a.et + INTERVAL 60 MINUTE AND (a.et < b.et OR (a.et = b.et AND a.place < b.place))
+"""
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH t AS (
+  SELECT "User" AS "user", "Card" AS card, "Merchant_Name" AS merchant, "Is_Fraud" AS flag, {_EVENT_TIME} AS et
+  FROM card_txn WHERE "Merchant_Name" IS NOT NULL
+), v AS (
+  SELECT a.merchant, a."user", a.card, max(CASE WHEN f.et IS NULL THEN 0 ELSE 1 END) AS hit
+  FROM t a LEFT JOIN t f ON f.flag = 'Yes' AND f."user" = a."user" AND f.card = a.card AND f.merchant <> a.merchant
+   AND f.et > a.et AND f.et <= a.et + INTERVAL 43200 MINUTE
+  WHERE a.flag = 'No' AND a.et IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT merchant AS merchant_name, count(*) AS cards, CAST(sum(hit) AS BIGINT) AS hit_cards, sum(hit) / count(*) AS hit_share
+FROM v GROUP BY 1
+"""
+
 CARD_DAILY_VELOCITY_SQL = f"""
 WITH t AS (SELECT "User", "Card", "Is_Fraud", {_EVENT_TIME} AS et FROM card_txn)
 SELECT "User" AS "user", "Card" AS card, CAST(et AS DATE) AS day, count(*) AS uses,

@@ -7,6 +7,7 @@ scratch folder (and an embedded database there) and return the result.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,22 @@ from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerle
 
 #: Columns that split the report table into parts read in parallel.
 PERIOD = ("Year", "Month")
+REPORT_URL_KEY = "spark.swipeflow.report.url"
 EMBEDDED_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
 def embedded_report_table(spark: SparkSession, label: str) -> jdbc.JdbcTable:
-    """A report table in a fresh embedded database under the checkpoint folder."""
+    """A report table in a fresh embedded database under the checkpoint folder.
+
+    Only one process can open such a database.  On a cluster the session
+    setting ``spark.swipeflow.report.url`` must name a database that all
+    executors reach; each call then uses a new table in it.
+    """
+    url = spark.conf.get(REPORT_URL_KEY, None)
+    if url:
+        return jdbc.JdbcTable.from_env(url, f"report_{uuid.uuid4().hex[:12]}")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{REPORT_URL_KEY} is not set; set it to the JDBC URL of a database every executor reaches")
     work = fresh_dir(spark, label)
     return jdbc.JdbcTable(f"jdbc:derby:{work}/reportdb;create=true", "report", {"driver": EMBEDDED_DRIVER})
 
@@ -134,14 +146,14 @@ def report_replace_period(spark: SparkSession, folder: str, year: int = 2002, mo
 
 
 def report_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the whole lake, then count lake lines against table rows per stored period.
+    """Load the lake's flat files only, then count all lake lines against table rows per stored period.
 
-    A complete load shows ``missing`` 0 everywhere; a partial or stale load
-    shows which periods lack rows.
+    ``missing`` shows which periods still lack the lines of the lake's
+    ``Year=`` folders, as after a load that does not know these.
     """
     target = embedded_report_table(spark, "report-reconcile")
-    lines = _lake_lines(spark, folder).select(*REPORT_COLUMNS)
-    load_report(lines, target)
+    lines = _lake_lines(spark, folder)
+    load_report(lines.where(~F.col("part_file").contains("/")).select(*REPORT_COLUMNS), target)
     return reconcile_periods(lines_of_period(lines), jdbc.read(spark, target, split_by=PERIOD))
 
 
@@ -317,8 +329,9 @@ WHERE TRY_CAST("Year" AS INTEGER) = 2002 AND TRY_CAST("Month" AS INTEGER) = 10
 """
 
 REPORT_TABLE_RECONCILIATION_SQL = f"""
-SELECT "Year" AS year, "Month" AS month, count(*) AS lake_lines, count(*) AS table_rows, 0 AS missing
-FROM (SELECT {_LOADED} FROM report_lake) WHERE "Year" IS NOT NULL AND "Year" <> '-1'
+SELECT "Year" AS year, "Month" AS month, count(*) AS lake_lines, count(*) FILTER (WHERE flat) AS table_rows,
+       count(*) FILTER (WHERE NOT flat) AS missing
+FROM (SELECT {_LOADED}, NOT contains(part_file, '/') AS flat FROM report_lake) WHERE "Year" IS NOT NULL AND "Year" <> '-1'
 GROUP BY 1, 2
 """
 

@@ -105,6 +105,16 @@ def merchant_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merchant_feed_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant feed in headerless files, one folder per year."""
+    work = fresh_dir(spark, "merchant-feed-by-year")
+    src = table_topic(folder, topics=("card-txn-spaced",))
+    drain(feeds.start_merchant_feed(spark, src, f"{work}/feed", f"{work}/checkpoint",
+                                    trigger="availableNow", by_year=True))
+    columns = ["Month", "Amount", "Merchant_Name", "Merchant_City", "Errors", "Year"]
+    return read_headerless(spark, f"{work}/feed", text_struct(columns)).select("Year", *columns[:-1])
+
+
 def publish_clean_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the source table as JSON messages, then clean them as the stream does."""
     work = fresh_dir(spark, "roundtrip")
@@ -346,3 +356,7 @@ SELECT json_extract_string(j, '$."Year"') AS "Year", json_extract_string(j, '$."
        json_extract_string(j, '$."Errors?"') AS "Errors"
 FROM m
 """
+
+MERCHANT_FEED_BY_YEAR_SQL = f"""
+SELECT nullif("Year", '') AS "Year", * EXCLUDE ("Year") FROM ({MERCHANT_FEED_SQL})
+"""

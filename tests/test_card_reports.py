@@ -28,6 +28,8 @@ CASES = [
     (cr.city_spelling_variants, cr.CITY_SPELLING_VARIANTS_SQL),
     (cr.merchant_location_conflicts, cr.MERCHANT_LOCATION_CONFLICTS_SQL),
     (cr.card_merchant_novelty, cr.CARD_MERCHANT_NOVELTY_SQL),
+    (cr.impossible_travel, cr.IMPOSSIBLE_TRAVEL_SQL),
+    (cr.compromised_merchants, cr.COMPROMISED_MERCHANTS_SQL),
 ]
 
 

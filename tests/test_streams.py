@@ -21,6 +21,7 @@ SQL_CASES = [
     ("clean_transactions_partitioned", streams.CLEAN_TRANSACTIONS_PARTITIONED_SQL),
     ("fraud_feed", streams.FRAUD_FEED_SQL),
     ("merchant_feed", streams.MERCHANT_FEED_SQL),
+    ("merchant_feed_by_year", streams.MERCHANT_FEED_BY_YEAR_SQL),
     ("raw_archive", streams.RAW_ARCHIVE_SQL),
     ("fraud_alerts_upsert", streams.FRAUD_ALERTS_UPSERT_SQL),
     ("stream_topic_window_counts", streams.STREAM_TOPIC_WINDOW_COUNTS_SQL),
