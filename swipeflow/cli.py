@@ -66,6 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         _stream_args(p, "--out")
         if name == "score-stream":
             p.add_argument("--model", required=True)
+        if name == "merchant-feed":
+            p.add_argument("--by-year", action="store_true", help="headerless files in one folder per year")
 
     p = sub.add_parser("publish", help="publish a headered CSV file as messages")
     p.add_argument("--csv", required=True)
@@ -129,7 +131,7 @@ def main(argv: list[str] | None = None) -> int:
             keep_unknown=args.keep_unknown, partitioned=args.partitioned, trigger=args.trigger or "5 seconds")
     elif args.command == "merchant-feed":
         query = feeds.start_merchant_feed(spark, _source(args, TOPIC_SPACED), args.out, args.checkpoint,
-                                          trigger=args.trigger)
+                                          trigger=args.trigger, by_year=args.by_year)
     elif args.command == "delimited-feed":
         query = feeds.start_delimited_feed(spark, _source(args, TOPIC_DELIMITED), args.out, args.checkpoint,
                                            trigger=args.trigger or "1 second")
