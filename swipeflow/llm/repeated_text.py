@@ -220,18 +220,33 @@ def removed_in_bucket(table: pa.Table) -> pa.Table:
         later = docs > first_of_equals(own, docs)
         out.append((docs[later], at[later], (at + sizes)[later]))
         # Of equal phrases one stands for all; only triggers with several phrases can hold more.
+        left = np.flatnonzero(~later)
         around: dict[bytes, dict[bytes, int]] = defaultdict(dict)
-        for i in np.flatnonzero(~later).tolist():
-            around[own[i][offsets[i] : offsets[i] + TRIGGER]][own[i]] = i
+        stands = [around[own[i][offsets[i] : offsets[i] + TRIGGER]].setdefault(own[i], i) for i in left.tolist()]
         chosen = np.array([i for same in around.values() if len(same) > 1 for i in same.values()], np.int64)
         if len(chosen):
-            out.append(overlaps([own[i] for i in chosen.tolist()], docs[chosen], at[chosen]))
+            owner, low, high = overlaps([own[i] for i in chosen.tolist()], docs[chosen])
+            which, place = everywhere(chosen[owner], np.array(stands, np.int64), left)
+            out.append((docs[place], at[place] + low[which], at[place] + high[which]))
     docs, starts_, stops = (np.concatenate(column) for column in zip(*out, strict=True))
     return pa.table({"id": docs, "start": starts_.astype(np.int32), "stop": stops.astype(np.int32)})
 
 
-def overlaps(own: list[bytes], docs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches that different phrases lose to strings they share with smaller ids."""
+def everywhere(wanted: np.ndarray, stands: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(index into ``wanted``, place) for all ``places`` whose entry in ``stands`` is the wanted one.
+
+    A document may hold a phrase more than once, and loses the same part of it each time.
+    """
+    order = np.argsort(stands, kind="stable")
+    first, end = (np.searchsorted(stands[order], wanted, side=side) for side in ("left", "right"))
+    counts = end - first
+    which = np.repeat(np.arange(len(wanted)), counts)
+    inside = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return which, places[order[first[which] + inside]]
+
+
+def overlaps(own: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(phrase, start, stop) of stretches that different phrases lose to strings they share with smaller ids."""
     text = np.frombuffer(b"".join(own), np.uint8)
     sizes = np.fromiter(map(len, own), np.int64, len(own))
     counts, begins = sizes - LENGTH + 1, np.cumsum(sizes) - sizes
@@ -239,18 +254,17 @@ def overlaps(own: list[bytes], docs: np.ndarray, at: np.ndarray) -> tuple[np.nda
     inside = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
     places, group = equal_strings(text, begins[phrase] + inside)
     if not len(places):
-        return docs[:0], at[:0], at[:0]
+        return places[:0], places[:0], places[:0]
     runs = np.flatnonzero(np.diff(group, prepend=-1))
     first = np.repeat(np.minimum.reduceat(docs[phrase[places]], runs), np.diff(np.append(runs, len(places))))
     lost = np.sort(places[docs[phrase[places]] > first])
     if not len(lost):
-        return docs[:0], at[:0], at[:0]
+        return places[:0], places[:0], places[:0]
     new = np.ones(len(lost), bool)
     new[1:] = (np.diff(lost) != 1) | (np.diff(phrase[lost]) != 0)
     low = np.flatnonzero(new)
     high = np.append(low[1:], len(lost)) - 1
-    owner = phrase[lost[low]]
-    return docs[owner], at[owner] + inside[lost[low]], at[owner] + inside[lost[high]] + LENGTH
+    return phrase[lost[low]], inside[lost[low]], inside[lost[high]] + LENGTH
 
 
 def removed_stretches(texts: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def texts() -> list[str | None]:
     shared = sentence(rng, 30)
     some = [sentence(rng, rng.randint(1, 80)) for _ in range(25)]
     some += [some[0], some[0], some[1] + " tail", shared, "x " + shared + " y", shared[20:] + sentence(rng, 20)]
-    return [*some, None, "", " \n\t ", "ab" * 500, sentence(rng, 3000), "line one\nline one\nline two"]
+    some += [None, "", " \n\t ", "ab" * 500, sentence(rng, 3000), "line one\nline one\nline two"]
+    # A passage of an earlier text, twice in the same new surroundings.
+    return [*some, 2 * (sentence(rng, 20) + shared[40:140] + sentence(rng, 20))]
 
 
 @pytest.fixture(scope="module")
