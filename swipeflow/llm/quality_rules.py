@@ -7,8 +7,11 @@ set by hand.  Documents labelled good act as a holdout: per stratum (language)
 the strictest cutoff is taken whose false-rejection rate is, by an exact
 binomial test, below ``max_false_rejection``.  All tests of a run, one per
 stratum and candidate cutoff, share the error probability ``error`` equally
-(Bonferroni), so every guarantee holds at once.  A stratum without enough
-labelled documents to certify any cutoff rejects nothing beyond the base rule.
+(Bonferroni), so every guarantee holds at once.  Strata without enough labelled
+documents to certify any cutoff are pooled and certified together; their
+guarantee then holds for the pool as a whole, not for each of them.  Which ones
+are pooled depends on the number of labels alone, never on the scores.  If the
+pool has too few labels as well, it rejects nothing beyond the base rule.
 
 Only DataFrame functions are used; texts are read once and never shuffled.
 
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeflow.llm.common import blank_split_words, bound, covered, staged, window_hashes
@@ -137,7 +140,11 @@ def certified_cutoffs(
     max_false_rejection: float = 0.005,
     error: float = 0.05,
 ) -> DataFrame:
-    """(stratum, cutoff): the strictest cutoff certified for each stratum that has one."""
+    """(stratum, cutoff): the strictest cutoff certified for each stratum with enough labels.
+
+    It is infinite if such a stratum has no certified cutoff.  The null stratum
+    is the pool of all others, and is missing if that has too few labels.
+    """
     good = labels.where(F.col("quality") == 1).select(F.col(doc_id).alias("labelled")).distinct()
     holdout = measured.where(~F.col("base_failed")).select(
         F.col(f"row.`{doc_id}`").alias("labelled"), "stratum", "strain"
@@ -150,17 +157,36 @@ def certified_cutoffs(
             F.array(
                 *[
                     F.struct(F.lit(c).alias("cutoff"), F.count_if(F.col("strain") > c).alias("k"))
-                    for c in CUTOFFS
+                    for c in (*CUTOFFS, math.inf)  # infinity rejects nothing, so it needs no test of its own
                 ]
             ).alias("candidates"),
         )
     )
-    strata = holdout.agg(F.count_distinct("stratum").alias("n_strata"))
-    tests = F.greatest(strata.scalar(), F.lit(1)) * len(CUTOFFS)
+    n_strata = F.greatest(holdout.agg(F.count_distinct("stratum")).scalar(), F.lit(1))
+    none_rejected = binomial_tail(F.lit(0).cast("long"), F.col("n"), max_false_rejection)
+
+    def share(n_own: Column) -> Column:
+        """Error of each test if ``n_own`` strata stand alone and the others, if any, form the pool."""
+        return F.lit(error) / (F.least(n_own + 1, n_strata) * len(CUTOFFS))
+
+    alone = (
+        per_stratum.where(none_rejected <= share(F.lit(0)))
+        .withColumn("n_own", F.count("*").over(Window.orderBy(F.desc("n"))))
+        .where(none_rejected <= share(F.col("n_own")))
+        .agg(F.struct(F.min("n").alias("least"), F.coalesce(F.max("n_own"), F.lit(0)).alias("n_own")))
+    )
     return (
-        per_stratum.select("stratum", "n", F.inline("candidates"))
+        per_stratum.withColumn("alone", alone.scalar())
+        .select(
+            F.when(F.col("n") >= F.col("alone.least"), F.col("stratum")).alias("stratum"),
+            "n",
+            share(F.col("alone.n_own")).alias("share"),
+            F.inline("candidates"),
+        )
+        .groupBy("stratum", "cutoff", "share")
+        .agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         .where(F.col("k") < F.col("n") * max_false_rejection)
-        .where(binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= F.lit(error) / tests)
+        .where(binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= F.col("share"))
         .groupBy("stratum")
         .agg(F.min("cutoff").alias("cutoff"))
     )
@@ -170,8 +196,16 @@ def judge(documents: DataFrame, labels: DataFrame, **limits: float) -> DataFrame
     """Measures and the ``kept`` verdict of every document, the document in ``row``."""
     measured = staged(measure(documents), "quality-measures")
     cutoffs = certified_cutoffs(measured, labels, **limits)
-    by_stratum = cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("stratum", "cutoff"))))
-    allowed = F.coalesce(F.try_element_at(F.col("cutoffs"), F.col("stratum")), F.lit(math.inf))
+    own = F.when(F.col("stratum").isNotNull(), F.struct("stratum", "cutoff"))
+    by_stratum = cutoffs.agg(
+        F.struct(
+            F.map_from_entries(F.collect_list(own)).alias("own"),
+            F.min(F.when(F.col("stratum").isNull(), F.col("cutoff"))).alias("pool"),
+        )
+    )
+    allowed = F.coalesce(
+        F.try_element_at(F.col("cutoffs.own"), F.col("stratum")), F.col("cutoffs.pool"), F.lit(math.inf)
+    )
     return measured.withColumn("cutoffs", by_stratum.scalar()).select(
         *measured.columns, (~F.col("base_failed") & (F.col("strain") <= allowed)).alias("kept")
     )

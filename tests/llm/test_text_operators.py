@@ -90,6 +90,19 @@ def test_strict_cutoffs_need_enough_good_documents(spark):
     assert [tuple(r) for r in quality_rules.certified_cutoffs(measured, good).collect()] == [("en", 1.0)]
 
 
+def test_strata_with_few_labels_are_certified_together(spark):
+    sizes = {"en": 3000, "de": 500, "fr": 500, "es": 400}
+    rows = [(i, lang, 0.2) for lang, n in sizes.items() for i in range(n)]
+    rows += [(i, "en", 2.5) for i in range(200)]  # good documents that a strict cutoff would reject
+    measured = spark.createDataFrame(rows, "part long, stratum string, strain double")
+    measured = measured.select(
+        "stratum", "strain", F.lit(False).alias("base_failed"), F.struct(F.monotonically_increasing_id().alias("doc_id")).alias("row")
+    )
+    good = measured.select("row.doc_id", F.lit(1).alias("quality"))
+    found = {r["stratum"]: r["cutoff"] for r in quality_rules.certified_cutoffs(measured, good).collect()}
+    assert found == {"en": 3.0, None: 1.0}
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.example.org/en/17": ("example.org/en/1", "block"),
