@@ -32,6 +32,8 @@ JUDGED_AT_ONCE = 100
 TREES, DEPTH, BINS, RATE = 40, 3, 16, 0.3
 
 UNSEEN = frozenset("head script style noscript template svg iframe object canvas select textarea".split())
+#: Elements that may stand in a page's head; any other start tag ends a head left open.
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dt dd li td th tr".split())
 BLOCKS = PARAGRAPHS | frozenset(
@@ -63,6 +65,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.close_until("head")
         if tag in ("html", "body") and not self.hidden:
             return
         if tag == "br" or tag == "hr":
@@ -109,6 +113,8 @@ class Page(HTMLParser):
             self.fresh = fresh if inline else True
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_until("head")
         if self.hidden:
             return
         block = self.open[-1][1]

@@ -234,6 +234,10 @@ def test_main_text_of_unseen_layouts():
     assert right >= 54
     page = main_content.Page("<nav><a href=x>Home</a></nav><article><p>A &amp; b\n c<p>d<script>e</script></article><footer>f</footer>")
     assert main_content.article_text(page, trees.log_odds(main_content.features(page))) == "A & b c d"
+    head = "<html><head><meta charset=utf-8><title>t</title><style>s</style>"
+    for start in ("<body>", "", "</head><body>"):
+        page = main_content.Page(head + start + "<article><p>A, b.<p>c</article></body></html>")
+        assert main_content.article_text(page, trees.log_odds(main_content.features(page))) == "A, b. c"
 
 
 def test_co_trained_scores_separate_held_out_documents(spark):
