@@ -35,7 +35,22 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBANS = {
+    country: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]){{{length - 4}}}\b")
+    for length, countries in IBAN_LENGTHS.items()
+    for country in countries.split()
+}
+#: For countries without a known length, the longest run counts.
+ANY_IBAN = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]){11,30}\b")
 IDENTITY = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 SECRET = re.compile(r"\b[A-Za-z0-9_-]{24,512}\b")
 DIGIT = re.compile(r"[0-9]")
@@ -68,6 +83,17 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[Span]:
+    """Account numbers, each cut to its country's length, as other words may follow after a space."""
+    start = IBAN_START.search(text)
+    while start:
+        found = IBANS.get(start[0][:2], ANY_IBAN).match(text, start.start())
+        confirmed = found and mod97(found[0].replace(" ", ""))
+        if confirmed:
+            yield *found.span(), "iban"
+        start = IBAN_START.search(text, found.end() if confirmed else start.end())
+
+
 def emails(text: str) -> Iterator[Span]:
     """Addresses around each ``@``, found from the sign outwards to stay linear."""
     done, at = 0, text.find("@")
@@ -114,7 +140,7 @@ def score(text: str, span: Span) -> float:
 
 def added_spans(text: str) -> list[Span]:
     """Bank accounts, identity numbers and secrets with enough evidence."""
-    proposed = [(*m.span(), "iban") for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    proposed = list(ibans(text))
     proposed += [(*m.span(), "identity") for m in IDENTITY.finditer(text)]
     if TELLING["secret"].search(text):
         proposed += [

@@ -155,6 +155,13 @@ def test_personal_data_is_found_and_masked(spark, documents):
     assert masked.where("text is null").count() == 1
 
 
+def test_accounts_are_found_beside_other_words():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"{german} BIC COBADEFFXXX", f"{british} I paid", f"AB12 {german} {british} 7"):
+        found = [text[start:end] for start, end, kind in pii.all_spans(text)[1] if kind == "iban"]
+        assert found == [account for account in (german, british) if account in text]
+
+
 def test_bpe_matches_the_library_and_round_trips(documents, texts):
     import tiktoken
 
