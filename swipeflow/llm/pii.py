@@ -52,7 +52,8 @@ IBANS = {
 #: For countries without a known length, the longest run counts.
 ANY_IBAN = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]){11,30}\b")
 IDENTITY = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
-SECRET = re.compile(r"\b[A-Za-z0-9_-]{24,512}\b")
+# Whole runs of any length; the look-behind saves retries inside a run.
+SECRET = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}")
 DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 

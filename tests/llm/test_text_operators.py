@@ -162,6 +162,11 @@ def test_accounts_are_found_beside_other_words():
         assert found == [account for account in (german, british) if account in text]
 
 
+def test_secrets_of_any_length_are_masked():
+    # A made-up secret, longer than any usual one.
+    assert pii.mask("token = " + "a1" * 300 + " end") == "token = <SECRET> end"
+
+
 def test_bpe_matches_the_library_and_round_trips(documents, texts):
     import tiktoken
 
