@@ -36,9 +36,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and packed little-endian 32-bit token ids of every document."""
+    """``doc_id``, ``n_tokens``, packed little-endian 32-bit token ids and the digest of the text they decode to."""
     ids = docs.select("doc_id", byte_bpe.encoded(F.col("text")).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return ids.withColumn("decoded", byte_bpe.decoded(F.col("ids"))).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

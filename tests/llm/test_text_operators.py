@@ -6,6 +6,7 @@ All texts, addresses, card numbers and accounts below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -14,6 +15,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from swipeflow.llm import (
     byte_bpe,
     decontamination,
@@ -181,6 +183,11 @@ def test_bpe_matches_the_library_and_round_trips(documents, texts):
         assert (bytes(row["ids"]), bytes(row["back"])) == (expected, text.encode())
 
 
+def test_last_stage_decodes_its_tokens(spark, documents, texts):
+    for row in corpus_pipeline.to_tokens(spark, documents, "").collect():
+        assert row["decoded_sha256"] == hashlib.sha256((texts[row["doc_id"]] or "").encode()).hexdigest()
+
+
 def test_near_duplicate_components(documents, texts):
     found = {r["doc_id"]: r for r in simhash.components(documents, shingle=4).collect()}
     parent = {i: i for i in found}
