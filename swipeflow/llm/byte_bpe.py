@@ -2,10 +2,10 @@
 
 A text is split by a fixed pattern, and each piece is merged by itself: always
 the neighbouring pair of lowest rank, the leftmost among equals.  The pairs
-wait in one bucket per rank, each holding positions of a linked list of
-tokens.  A two-level bitmap marks the buckets in use, so the next rank is the
-lowest set bit; entries whose pair has changed since are skipped.  A merge
-costs a logarithm at most, so a piece of a million letters is no problem.
+wait in buckets by rank, each holding positions of a linked list of tokens.  A
+bitmap marks the buckets in use, so the next ranks are at the lowest set bit;
+entries whose pair has changed since are skipped.  A turn merges all pairs of
+one rank in a piece, so a piece of a million letters is no problem.
 
 Pieces repeat, so each worker keeps the ids of recent ones in a bounded table,
 and the new pieces of neighbouring texts are merged through one queue.
@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import batched
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,203 +32,235 @@ from pyspark.sql import functions as F
 
 #: How texts are split before merging, as published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 250_000
-#: Longer pieces are rare and not remembered.
-LONG_PIECE = 64
+SPLIT = regex.compile(PATTERN)
+#: Latin letters below U+0250; the same pattern for texts without other letters or numbers runs
+#: on the standard engine, which is twice as fast.
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+SPLIT_COMMON = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
+UNCOMMON = re.compile(rf"[^\t-\r -~\xa0-\xb1´-¸»¿×÷{LATIN}]")
+REMEMBERED_BYTES = 1 << 22
 #: Texts are encoded in groups of so many characters; a longer one goes in runs of pieces.
-GROUP_CHARS = 1 << 17
-PIECES_AT_ONCE = 1 << 16
+GROUP_CHARS = 1 << 22
+PIECES_AT_ONCE = 1 << 19
 IDS_AT_ONCE = 1 << 16
 #: Room for an id; the last one stands for no token.
 ID_BITS = 20
 NO_TOKEN = (1 << ID_BITS) - 1
-#: Ranks below one upper flag of the bitmap, and ranks in all.
+#: Neighbouring ranks that share a bucket.
 NODE = 256
-MOST_RANKS = 1 << 18
 
 
 class RankQueue:
-    """Positions by merge rank, in buckets; two levels of flags mark the ranks in use."""
-
-    def __init__(self, ranks: np.ndarray) -> None:
-        """Queue every position whose entry in ``ranks`` is not negative."""
-        positions = np.flatnonzero(ranks >= 0)
-        positions = positions[np.argsort(ranks[positions], kind="stable")]
-        used, starts = np.unique(ranks[positions], return_index=True)
-        ordered, bounds = positions.tolist(), [*starts.tolist(), len(positions)]
-        self.buckets: dict[int, list[int]] = {}
-        self.lower, self.upper = bytearray(MOST_RANKS), bytearray(MOST_RANKS // NODE)
-        for rank, start, end in zip(used.tolist(), bounds, bounds[1:], strict=False):
-            self.open(rank, ordered[start:end])
-
-    def open(self, rank: int, bucket: list[int]) -> None:
-        """Start the bucket of an unused rank."""
-        self.buckets[rank] = bucket
-        self.lower[rank] = self.upper[rank // NODE] = 1
-
-    def lowest(self) -> int:
-        """The lowest rank in use; the queue must not be empty."""
-        return self.lower.find(1, self.upper.find(1) * NODE)
-
-    def close(self, rank: int) -> None:
-        """Forget the bucket of a rank."""
-        del self.buckets[rank]
-        self.lower[rank] = 0
-        node = rank // NODE
-        if self.lower.find(1, node * NODE, (node + 1) * NODE) < 0:
-            self.upper[node] = 0
+    """Positions waiting by merge rank, in buckets of neighbouring ranks; a bitmap marks the buckets in use."""
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.used = 0
+
+    def add(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        """Queue positions under their ranks; those with a negative rank have no pair."""
+        waiting = ranks >= 0
+        if not waiting.any():
+            return
+        positions, nodes = positions[waiting], ranks[waiting] // NODE
+        order = np.argsort(nodes, kind="stable")
+        positions, nodes = positions[order], nodes[order]
+        starts = np.flatnonzero(np.diff(nodes, prepend=-1)).tolist()
+        for node, start, end in zip(nodes[starts].tolist(), starts, [*starts[1:], len(nodes)], strict=True):
+            self.buckets.setdefault(node, []).append(positions[start:end])
+            self.used |= 1 << node
+
+    def lowest(self) -> tuple[int, np.ndarray]:
+        """Take out the bucket of the lowest ranks: its number and its positions, ascending, each once."""
+        node = (self.used & -self.used).bit_length() - 1
+        self.used &= self.used - 1
+        positions = np.sort(np.concatenate(self.buckets.pop(node)))
+        return node, positions[np.diff(positions, prepend=-1) > 0]
 
 
 class Merger:
     """Merges pieces into token ids by the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        if max(ranks.values()) >= MOST_RANKS:
-            raise ValueError(f"a vocabulary may have {MOST_RANKS} ranks at most")
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], "<u4")
-        self.first_pairs = np.full((256, 256), -1, np.int64)
-        #: Rank of two neighbouring tokens, by both ids in one number.
-        self.pairs: dict[int, int] = {}
-        for token, rank in ranks.items():
-            if len(token) == 2:
-                self.first_pairs[token[0], token[1]] = rank
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    self.pairs[left << ID_BITS | right] = rank
+        if max(ranks.values()) >= NO_TOKEN:
+            raise ValueError(f"a vocabulary may have {NO_TOKEN} ranks at most")
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        #: Ranks of two neighbouring tokens, by both ids in one number, ascending.
+        pairs = {
+            left << ID_BITS | right: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
+        }
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.pair_ranks = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of pairs of token ids, -1 where two tokens make no token."""
+        wanted = left << ID_BITS | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], -1)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed ids of each piece.
 
         All pieces share one queue.  They lie in one buffer with a byte between
-        them, which stands for no token, so no pair crosses it.
+        them, which stands for no token, so no pair crosses it.  Each turn takes
+        the bucket of the lowest ranks and merges, in every piece with a pair
+        there, the pairs of that piece's lowest rank; pieces don't touch each
+        other, so their turns may coincide.
         """
         data = b"\0".join(pieces) + b"\0"
         n = len(data)
-        ends = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
-        values = np.frombuffer(data, np.uint8)
-        first_ranks = np.full(n + 1, -1, np.int64)
-        first_ranks[: n - 1] = self.first_pairs[values[:-1], values[1:]]
-        first_ranks[ends] = first_ranks[ends - 1] = -1
-        queue, pair_rank = RankQueue(first_ranks), first_ranks.tolist()
-        # Linked list of tokens: where the next one starts, and where the one before does.
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ids = self.bytes[values].astype(np.int64)
+        sizes = np.array([len(piece) + 1 for piece in pieces])
+        ends = np.cumsum(sizes) - 1
+        piece_of = np.repeat(np.arange(len(pieces)), sizes)
+        ids = np.append(self.bytes[np.frombuffer(data, np.uint8)], NO_TOKEN)
         ids[ends] = NO_TOKEN
-        ids, whole = [*ids.tolist(), NO_TOKEN], bytearray(b"\1") * n
-        rank_of, bucket_of, open_bucket = self.pairs.get, queue.buckets.get, queue.open
-        while queue.buckets:
-            rank = queue.lowest()
-            bucket = queue.buckets[rank]
-            while bucket:
-                first = heappop(bucket)
-                if pair_rank[first] != rank:  # the pair has changed since
-                    continue
-                gone = after[first]
-                second = after[gone]
-                after[first], before[second], pair_rank[gone] = second, first, -1
-                ids[first], whole[gone] = rank, 0
-                # The merged token makes new pairs with its neighbours.
-                left = before[first]
-                right_rank = pair_rank[first] = rank_of(rank << ID_BITS | ids[second], -1)
-                left_rank = pair_rank[left] = rank_of(ids[left] << ID_BITS | rank, -1)
-                if right_rank >= 0:
-                    waiting = bucket_of(right_rank)
-                    if waiting is None:
-                        open_bucket(right_rank, [first])
-                    else:
-                        heappush(waiting, first)
-                if left_rank >= 0:
-                    waiting = bucket_of(left_rank)
-                    if waiting is None:
-                        open_bucket(left_rank, [left])
-                    else:
-                        heappush(waiting, left)
-                if 0 <= right_rank < rank or 0 <= left_rank < rank:
-                    break
-            if not bucket:
-                queue.close(rank)
-        kept = np.frombuffer(whole, np.bool_).copy()
-        kept[ends] = False
-        packed = np.array(ids[:n], "<u4")[kept].tobytes()
-        bounds = [0, *(4 * np.cumsum(kept)[ends]).tolist()]
-        return [packed[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
+        # Linked list of tokens: where the next one starts, and where the one before does.
+        after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
+        whole = np.ones(n, np.bool_)
+        whole[ends] = False
+        pair_rank = np.append(self.rank(ids[:-1], ids[1:]), -1)
+        queue = RankQueue()
+        queue.add(np.arange(n), pair_rank[:n])
+        while queue.used:
+            node, waiting = queue.lowest()
+            ranks = pair_rank[waiting]
+            fresh = ranks // NODE == node  # other pairs have changed since
+            waiting, ranks = waiting[fresh], ranks[fresh]
+            if not len(waiting):
+                continue
+            owner = piece_of[waiting]
+            first_of_piece = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.minimum.reduceat(ranks, first_of_piece)
+            now = ranks == np.repeat(lowest, np.diff(first_of_piece, append=len(owner)))
+            queue.add(waiting[~now], ranks[~now])
+            first, rank = waiting[now], ranks[now]
+            if len(first) > len(first_of_piece):
+                chosen = self.in_turn(first, rank, owner[now], ids, after, before)
+                queue.add(first[~chosen], rank[~chosen])
+                first, rank = first[chosen], rank[chosen]
+            gone = after[first]
+            second = after[gone]
+            after[first], before[second] = second, first
+            ids[first], whole[gone], pair_rank[gone] = rank, False, -1
+            # The merged tokens make new pairs with their neighbours.
+            changed = np.concatenate([first, before[first]])
+            pair_rank[changed] = new_ranks = self.rank(ids[changed], ids[after[changed]])
+            queue.add(changed, new_ranks)
+        packed = ids[:n][whole].astype("<u4").tobytes()
+        bounds = [0, *(4 * np.cumsum(whole)[ends]).tolist()]
+        return [packed[start:end] for start, end in pairwise(bounds)]
+
+    def in_turn(
+        self, first: np.ndarray, rank: np.ndarray, owner: np.ndarray, ids: np.ndarray, after: np.ndarray, before: np.ndarray
+    ) -> np.ndarray:
+        """Which pairs of one rank a piece can merge at once with the result of merging them from left to right.
+
+        Of overlapping pairs every second one goes.  Where a merged token could
+        make a pair of lower rank, which would come before the next of these,
+        only the leftmost pair of the piece goes.
+        """
+        place = np.arange(len(first))
+        linked = np.append(False, after[first[:-1]] == first[1:])
+        chain = np.maximum.accumulate(np.where(linked, 0, place))
+        chosen = (place - chain) % 2 == 0
+        follower = ids[after[after[first]]]
+        made = np.stack([self.rank(rank, follower), self.rank(ids[before[first]], rank), self.rank(rank, rank)])
+        lower = ((made >= 0) & (made < rank)).any(axis=0)
+        if lower.any():
+            leftmost = np.diff(owner, prepend=-1) != 0
+            chosen &= leftmost | ~np.isin(owner, owner[lower])
+        return chosen
+
+
+class Numbers(dict):
+    """Numbers pieces in the order they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all elements of the stretches given by start and size, stretch by stretch."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class Codec:
     """Encodes texts to packed little-endian 32-bit ids, and back to bytes.
 
-    Ids of recent pieces are remembered.  When too many are held, they become
-    the older half: pieces still in use return from it, the others are
-    forgotten at the next turn.
+    Each piece gets a number; the ids of numbered pieces lie in one array.  The
+    pieces are forgotten when they hold too many characters.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.merger = Merger(ranks)
-        self.split = regex.compile(pattern)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_sizes = np.array([len(token) for token in tokens])
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Add the ids of new pieces to the recent ones."""
-        unknown = []
-        for piece in pieces:
-            ids = self.older.get(piece)
-            if ids is None:
-                data = piece.encode()
-                rank = self.ranks.get(data)
-                if rank is None:
-                    unknown.append((piece, data))
-                    continue
-                ids = rank.to_bytes(4, "little")
-            self.recent[piece] = ids
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
+        self.numbers, self.held = Numbers(), 0
+        self.ids, self.sizes, self.starts = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self) -> None:
+        """Find the ids of the pieces numbered since the last time."""
+        new = list(islice(self.numbers, len(self.sizes), None))
+        if not new:
+            return
+        contents = [piece.encode() for piece in new]
+        ids = [None if rank is None else rank.to_bytes(4, "little") for rank in map(self.ranks.get, contents)]
+        unknown = [place for place, packed in enumerate(ids) if packed is None]
         if unknown:
-            names, contents = zip(*unknown, strict=True)
-            self.recent.update(zip(names, self.merger.merge(contents), strict=True))
-
-    def encode_split(self, texts: list[list[str]]) -> list[bytes]:
-        """Packed ids of texts given as their pieces."""
-        used = set().union(*texts)
-        new = used.difference(self.recent)
-        if len(self.recent) + len(new) > REMEMBERED_PIECES:
-            self.older, self.recent, new = self.recent, {}, used
-        self.learn(new)
-        ids = [b"".join(map(self.recent.__getitem__, pieces)) for pieces in texts]
-        for piece in new:
-            if len(piece) > LONG_PIECE:
-                del self.recent[piece]
-        return ids
+            for place, packed in zip(unknown, self.merger.merge([contents[place] for place in unknown]), strict=True):
+                ids[place] = packed
+        self.held += sum(map(len, contents))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        self.sizes = np.concatenate([self.sizes, np.array([len(packed) // 4 for packed in ids])])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def encode_numbered(self, texts: list[np.ndarray]) -> Iterator[bytes]:
+        """Packed ids of texts given by the numbers of their pieces; learns new pieces first."""
+        self.learn()
+        for numbers in texts:
+            yield self.ids[spans(self.starts[numbers], self.sizes[numbers])].tobytes()
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+
+    def number(self, pieces: Sequence[str]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces))
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text; the new pieces of neighbouring texts are merged together."""
         group, size = [], 0
         for text in texts:
             if size + len(text) > GROUP_CHARS:
-                yield from self.encode_split(group)
+                yield from self.encode_numbered(group)
                 group, size = [], 0
+            split = SPLIT if UNCOMMON.search(text) else SPLIT_COMMON
             if len(text) > GROUP_CHARS:
-                pieces = (match[0] for match in self.split.finditer(text))
-                yield b"".join(self.encode_split([some])[0] for some in batched(pieces, PIECES_AT_ONCE))
+                pieces = (match[0] for match in split.finditer(text))
+                runs = batched(pieces, PIECES_AT_ONCE)
+                yield b"".join(ids for run in runs for ids in self.encode_numbered([self.number(run)]))
             else:
-                group.append(self.split.findall(text))
+                group.append(self.number(split.findall(text)))
                 size += len(text)
-        yield from self.encode_split(group)
+        yield from self.encode_numbered(group)
 
     def decode(self, ids: bytes) -> bytes:
         parts = []
         for at in range(0, len(ids), 4 * IDS_AT_ONCE):
             some = np.frombuffer(ids[at : at + 4 * IDS_AT_ONCE], "<u4")
-            sizes = self.token_sizes[some]
-            ends = np.cumsum(sizes)
-            places = np.repeat(self.token_starts[some] - ends + sizes, sizes) + np.arange(ends[-1])
-            parts.append(self.token_bytes[places].tobytes())
+            parts.append(self.token_bytes[spans(self.token_starts[some], self.token_sizes[some])].tobytes())
         return b"".join(parts)
 
 
