@@ -7,7 +7,7 @@ bitmap marks the buckets in use, so the next ranks are at the lowest set bit;
 entries whose pair has changed since are skipped.  A turn merges all pairs of
 one rank in a piece, so a piece of a million letters is no problem.
 
-Pieces repeat, so each worker keeps the ids of recent ones in a bounded table,
+Words repeat, so each worker keeps the ids of recent ones in a bounded table,
 and the new pieces of neighbouring texts are merged through one queue.
 Documents are handled inside Arrow batches, without a shuffle.
 
@@ -20,12 +20,13 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ SPLIT = regex.compile(PATTERN)
 LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 SPLIT_COMMON = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
 UNCOMMON = re.compile(rf"[^\t-\r -~\xa0-\xb1´-¸»¿×÷{LATIN}]")
-REMEMBERED_BYTES = 1 << 22
-#: Texts are encoded in groups of so many characters; a longer one goes in runs of pieces.
-GROUP_CHARS = 1 << 22
-PIECES_AT_ONCE = 1 << 19
+PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
+REMEMBERED_BYTES = 1 << 24
+#: Texts are encoded in groups of about so many bytes.
+GROUP_BYTES = 1 << 23
 IDS_AT_ONCE = 1 << 16
 #: Room for an id; the last one stands for no token.
 ID_BITS = 20
@@ -85,6 +86,7 @@ class Merger:
         if max(ranks.values()) >= NO_TOKEN:
             raise ValueError(f"a vocabulary may have {NO_TOKEN} ranks at most")
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)], np.int64)
         #: Ranks of two neighbouring tokens, by both ids in one number, ascending.
         pairs = {
             left << ID_BITS | right: rank
@@ -115,13 +117,15 @@ class Merger:
         sizes = np.array([len(piece) + 1 for piece in pieces])
         ends = np.cumsum(sizes) - 1
         piece_of = np.repeat(np.arange(len(pieces)), sizes)
-        ids = np.append(self.bytes[np.frombuffer(data, np.uint8)], NO_TOKEN)
+        values = np.frombuffer(data, np.uint8)
+        ids = np.append(self.bytes[values], NO_TOKEN)
         ids[ends] = NO_TOKEN
         # Linked list of tokens: where the next one starts, and where the one before does.
         after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
         whole = np.ones(n, np.bool_)
         whole[ends] = False
-        pair_rank = np.append(self.rank(ids[:-1], ids[1:]), -1)
+        pair_rank = np.append(self.byte_pairs[values[:-1], values[1:]], [-1, -1])
+        pair_rank[ends] = pair_rank[ends - 1] = -1
         queue = RankQueue()
         queue.add(np.arange(n), pair_rank[:n])
         while queue.used:
@@ -138,7 +142,10 @@ class Merger:
             queue.add(waiting[~now], ranks[~now])
             first, rank = waiting[now], ranks[now]
             if len(first) > len(first_of_piece):
-                chosen = self.in_turn(first, rank, owner[now], ids, after, before)
+                again = np.diff(owner[now]) == 0
+                several = np.append(again, False) | np.append(False, again)
+                chosen = np.ones(len(first), np.bool_)
+                chosen[several] = self.in_turn(first[several], rank[several], owner[now][several], ids, after, before)
                 queue.add(first[~chosen], rank[~chosen])
                 first, rank = first[chosen], rank[chosen]
             gone = after[first]
@@ -164,8 +171,8 @@ class Merger:
         """
         place = np.arange(len(first))
         linked = np.append(False, after[first[:-1]] == first[1:])
-        chain = np.maximum.accumulate(np.where(linked, 0, place))
-        chosen = (place - chain) % 2 == 0
+        chain_start = np.maximum.accumulate(np.where(linked, 0, place))
+        chosen = (place - chain_start) % 2 == 0
         follower = ids[after[after[first]]]
         made = np.stack([self.rank(rank, follower), self.rank(ids[before[first]], rank), self.rank(rank, rank)])
         lower = ((made >= 0) & (made < rank)).any(axis=0)
@@ -176,10 +183,10 @@ class Merger:
 
 
 class Numbers(dict):
-    """Numbers pieces in the order they are first looked up."""
+    """Numbers keys in the order they are first looked up."""
 
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
+    def __missing__(self, key: str | bytes) -> int:
+        self[key] = number = len(self)
         return number
 
 
@@ -189,11 +196,49 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+class Known:
+    """Token ids of numbered strings, in one array."""
+
+    def __init__(self) -> None:
+        self.numbers = Numbers()
+        self.ids, self.sizes, self.starts = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def number(self, keys: Sequence[str | bytes]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, keys), np.int32, len(keys))
+
+    def new(self) -> list[str | bytes]:
+        """The strings numbered since ids were last added."""
+        return list(islice(self.numbers, len(self.sizes), None))
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Add the ids of the new strings, given one after the other with the number of each."""
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of numbered strings one after the other, and how many each has."""
+        sizes = self.sizes[numbers]
+        return self.ids[spans(self.starts[numbers], sizes)], sizes
+
+
+def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring runs of values, given the length of each run."""
+    totals = np.append(0, np.cumsum(values))
+    ends = np.cumsum(counts)
+    return totals[ends] - totals[ends - counts]
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text."""
+    return (SPLIT if UNCOMMON.search(text) else SPLIT_COMMON).findall(text)
+
+
 class Codec:
     """Encodes texts to packed little-endian 32-bit ids, and back to bytes.
 
-    Each piece gets a number; the ids of numbered pieces lie in one array.  The
-    pieces are forgotten when they hold too many characters.
+    No piece crosses a space that starts one, so texts are first cut at their
+    spaces into words, and only new words are split by the pattern.  The ids of
+    words and pieces are remembered until they hold too many bytes.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
@@ -205,56 +250,90 @@ class Codec:
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_sizes = np.array([len(token) for token in tokens])
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all remembered pieces."""
-        self.numbers, self.held = Numbers(), 0
-        self.ids, self.sizes, self.starts = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+        #: A ``str`` follows a space, which belongs to it; ``bytes`` stand for themselves.
+        self.words, self.pieces, self.held = Known(), Known(), 0
+        #: Whether a word has white space at its start or end, or is empty.
+        self.blank_start, self.blank_end = np.empty(0, np.bool_), np.empty(0, np.bool_)
+
+    def forget(self, numbers: np.ndarray) -> None:
+        """Remember only the words of these numbers."""
+        kept = np.unique(numbers)
+        names = list(self.words.numbers)
+        names = [names[number] for number in kept.tolist()]
+        ids, sizes = self.words.look_up(kept)
+        self.words, self.pieces, self.held = Known(), Known(), sum(map(len, names))
+        self.words.number(names)
+        self.words.add(ids, sizes)
+        self.blank_start, self.blank_end = self.blank_start[kept], self.blank_end[kept]
 
     def learn(self) -> None:
-        """Find the ids of the pieces numbered since the last time."""
-        new = list(islice(self.numbers, len(self.sizes), None))
+        """Find the ids of new words, and of the new pieces in them."""
+        new = self.words.new()
         if not new:
             return
-        contents = [piece.encode() for piece in new]
+        self.blank_start = np.append(self.blank_start, [not word or word[:1].isspace() for word in new])
+        self.blank_end = np.append(self.blank_end, [not word or word[-1:].isspace() for word in new])
+        words = [" " + word if isinstance(word, str) else word.decode() for word in new]
+        # Letters alone are one piece, with or without the space.
+        parts = [(word,) if name.isalpha() else split(word) for name, word in zip(new, words, strict=True)]
+        numbers = self.pieces.number(list(chain.from_iterable(parts)))
+        contents = [piece.encode() for piece in self.pieces.new()]
         ids = [None if rank is None else rank.to_bytes(4, "little") for rank in map(self.ranks.get, contents)]
         unknown = [place for place, packed in enumerate(ids) if packed is None]
         if unknown:
             for place, packed in zip(unknown, self.merger.merge([contents[place] for place in unknown]), strict=True):
                 ids[place] = packed
-        self.held += sum(map(len, contents))
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
-        self.sizes = np.concatenate([self.sizes, np.array([len(packed) // 4 for packed in ids])])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def encode_numbered(self, texts: list[np.ndarray]) -> Iterator[bytes]:
-        """Packed ids of texts given by the numbers of their pieces; learns new pieces first."""
+        self.pieces.add(np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        found, sizes = self.pieces.look_up(numbers)
+        self.words.add(found, sums(sizes, np.fromiter(map(len, parts), np.int64, len(parts))))
+        self.held += sum(map(len, words)) + sum(map(len, contents))
+
+    def encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some texts one after the other, and how many each has."""
+        cut = pc.split_pattern(texts, " ")
+        coded = pc.dictionary_encode(cut.flatten())
+        word, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(cut).to_numpy())
+        names = coded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.diff(ends, prepend=0)
+        opening = ends - counts
+        numbers = self.words.number(names)[word]
+        numbers[opening] = self.words.number([name.encode() for name in names[word[opening]]])
         self.learn()
-        for numbers in texts:
-            yield self.ids[spans(self.starts[numbers], self.sizes[numbers])].tobytes()
+        # White space on both sides of a space: the pattern must see the whole text.
+        unclear = np.append(False, self.blank_end[numbers[:-1]] & self.blank_start[numbers[1:]])
+        unclear[opening] = False
+        if unclear.any():
+            runs = np.split(numbers, ends[:-1])
+            for place in np.unique(np.searchsorted(ends, np.flatnonzero(unclear), side="right")).tolist():
+                runs[place] = self.words.number([piece.encode() for piece in split(texts[place].as_py())])
+            numbers, counts = np.concatenate(runs), np.array([len(run) for run in runs])
+            self.learn()
+        ids, sizes = self.words.look_up(numbers)
         if self.held > REMEMBERED_BYTES:
-            self.forget()
-
-    def number(self, pieces: Sequence[str]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.__getitem__, pieces), np.int32, len(pieces))
-
-    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Packed ids of each text; the new pieces of neighbouring texts are merged together."""
-        group, size = [], 0
-        for text in texts:
-            if size + len(text) > GROUP_CHARS:
-                yield from self.encode_numbered(group)
-                group, size = [], 0
-            split = SPLIT if UNCOMMON.search(text) else SPLIT_COMMON
-            if len(text) > GROUP_CHARS:
-                pieces = (match[0] for match in split.finditer(text))
-                runs = batched(pieces, PIECES_AT_ONCE)
-                yield b"".join(ids for run in runs for ids in self.encode_numbered([self.number(run)]))
-            else:
-                group.append(self.number(split.findall(text)))
-                size += len(text)
-        yield from self.encode_numbered(group)
+            self.forget(numbers)
+        return ids, sums(sizes, counts)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Packed ids of each text; neighbouring texts are encoded together, very long ones in parts."""
+        texts = pc.fill_null(texts, "")
+        sizes = pc.binary_length(texts).to_numpy()
+        parts_of = np.ones(len(texts), np.int64)
+        if len(texts) and sizes.max() > GROUP_BYTES:
+            parts = [in_parts(text) for text in texts.to_pylist()]
+            parts_of = np.array([len(some) for some in parts])
+            texts = pa.array(list(chain.from_iterable(parts)), pa.string())
+            sizes = pc.binary_length(texts).to_numpy()
+        group = np.cumsum(sizes) // GROUP_BYTES
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        found = [self.encode_some(texts[start:end]) for start, end in pairwise([*starts, len(texts)])]
+        ids = np.concatenate([np.empty(0, "<u4"), *(some for some, _ in found)])
+        counts = sums(np.concatenate([np.empty(0, np.int64), *(some for _, some in found)]), parts_of)
+        offsets = np.append(0, 4 * np.cumsum(counts))
+        if offsets[-1] >= 1 << 31:
+            raise ValueError("too much text in one batch: lower spark.sql.execution.arrow.maxRecordsPerBatch")
+        return pa.Array.from_buffers(
+            pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+        )
 
     def decode(self, ids: bytes) -> bytes:
         parts = []
@@ -264,6 +343,14 @@ class Codec:
         return b"".join(parts)
 
 
+def in_parts(text: str) -> list[str]:
+    """A text cut where a space has no white space beside it, after every ``GROUP_BYTES // 4`` characters at least."""
+    cuts = [0]
+    while found := PLAIN_SPACE.search(text, cuts[-1] + GROUP_BYTES // 4):
+        cuts.append(found.start())
+    return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+
+
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
     """The codec of a rank file: lines of a base64 token and its rank."""
@@ -282,8 +369,7 @@ def encoded(text: Column, folder: str | None = None, name: str = "byte_bpe_50k.t
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = codec(rank_file(folder, name))
-        return pa.array(list(own.encode_all(value.as_py() or "" for value in texts)), pa.binary())
+        return codec(rank_file(folder, name)).encode(texts)
 
     return encode(text)
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from swipeflow.llm import (
     byte_bpe,
     decontamination,
+    lexical_search,
     main_content,
+    packing,
     pii,
     quality_classifier,
     quality_rules,
@@ -121,3 +123,16 @@ def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages")
     texts = pages.select("page_id", "url", main_content.main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2,048, with a checksum of each piece."""
+    pieces = packing.pack(read_table(spark, sf_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), top=20)
