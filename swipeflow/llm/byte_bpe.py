@@ -42,7 +42,7 @@ UNCOMMON = re.compile(rf"[^\t-\r -~\xa0-\xb1´-¸»¿×÷{LATIN}]")
 PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED_BYTES = 1 << 24
 #: Texts are encoded in groups of about so many bytes.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 IDS_AT_ONCE = 1 << 16
 #: Room for an id; the last one stands for no token.
 ID_BITS = 20

@@ -101,5 +101,6 @@ def pack(documents: DataFrame, width: int = 2048, end_token: int = 1, **tokenize
     """
     encoded = staged(encode_documents(documents, end_token, **tokenizer), "encoded-documents")
     pieces = cut(F.col("ids"), F.col("part_start") + F.col("before"), F.col("doc_tokens"), width)
-    placed = encoded.join(part_offsets(encoded), "part").select("doc_id", "doc_tokens", F.explode(pieces).alias("piece"))
+    # Two numbers per task of the first pass: small enough to send everywhere, so that no ids are shuffled.
+    placed = encoded.join(F.broadcast(part_offsets(encoded)), "part").select("doc_id", "doc_tokens", F.explode(pieces).alias("piece"))
     return placed.select("doc_id", "piece.start", "piece.length", "piece.ids", "doc_tokens", "piece.sequence_id", "piece.offset")
