@@ -21,10 +21,10 @@ still grows with the square of its length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipeflow.llm.common import bound, staged
+from swipeflow.llm.common import staged
 
 LETTERS = r"A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -37,16 +37,17 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def runs_of_letters(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``run``: each run of letters in the texts, A-Z in lower case."""
+def runs_of_letters(documents: DataFrame, min_letters: int = 1) -> DataFrame:
+    """``doc_id`` and ``run``: each run of at least so many letters in the texts, A-Z in lower case."""
     runs = F.split(F.coalesce("text", F.lit("")), f"[^{LETTERS}]+")
-    return documents.select("doc_id", F.explode(runs).alias("run")).where("run != ''").select("doc_id", lower_ascii(F.col("run")).alias("run"))
+    long_enough = documents.select("doc_id", F.explode(runs).alias("run")).where(F.char_length("run") >= min_letters)
+    return long_enough.select("doc_id", lower_ascii(F.col("run")).alias("run"))
 
 
 def frequent_words(words: DataFrame, min_letters: int = 5, min_count: int = 3) -> DataFrame:
     """``word`` and its count ``n``, for all but short and rare words."""
-    counted = words.where(F.char_length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
-    return counted.where(F.col("n") >= min_count)
+    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    return counted.where((F.col("n") >= min_count) & (F.char_length("word") >= min_letters))
 
 
 def filed_rotations(words: DataFrame) -> DataFrame:
@@ -89,32 +90,34 @@ def neighbours(words: DataFrame) -> DataFrame:
     ``near`` is (``rarity``, ``word``): the negative count first, so the least is
     the most frequent and, among equals, the first by its letters.
     """
-    member = F.struct((-F.col("n")).alias("rarity"), "word", "whole", "shorter")
-    groups = filed_rotations(words).groupBy("key").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
-
-    def others(members: Column, own: Column) -> Column:
-        """Members that differ from ``own`` by one letter; two skip a letter each, or the longer one leaves the whole other."""
-        return F.filter(
-            members,
-            lambda m: (m["word"] != own["word"])
-            & ((~m["whole"] & ~own["whole"]) | (m["whole"] != own["whole"]) & m["shorter"] & own["shorter"]),
-        )
-
-    def judged(members: Column) -> Column:
-        return F.transform(
-            members,
-            lambda own: bound(
-                others(members, own),
-                lambda near: F.struct(
-                    own["word"].alias("word"),
-                    F.size(near).alias("n_near"),
-                    F.array_min(F.transform(near, lambda m: F.struct(m["rarity"].alias("rarity"), m["word"].alias("word")))).alias("near"),
-                ),
-            ),
-        )
-
-    found = groups.select(F.inline(judged(F.col("members")))).where("n_near > 0")
-    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("near").alias("near"))
+    filed = filed_rotations(words).select("key", "whole", "shorter", (-F.col("n")).alias("rarity"), "word")
+    # Sorted by rotation, those with a skipped letter first and the most frequent first among them.
+    in_turn = Window.partitionBy("key").orderBy("whole", "rarity", "word")
+    group = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, whole, shorter = F.struct("rarity", "word"), F.col("whole"), F.col("shorter")
+    scanned = filed.select(
+        "word",
+        "whole",
+        "shorter",
+        F.row_number().over(in_turn).alias("place"),
+        F.count_if(~whole).over(group).alias("n_skipping"),
+        F.count_if(~whole & shorter).over(group).alias("n_shorter"),
+        F.first(own).over(group).alias("first"),
+        F.lead(F.when(~whole, own)).over(in_turn).alias("next"),
+        F.first(F.when(~whole & shorter, own), ignorenulls=True).over(group).alias("first_shorter"),
+        F.last(F.when(whole, own)).over(group).alias("left_whole"),
+    ).where((F.col("n_skipping") > 1) | (F.col("n_skipping") == 1) & F.col("left_whole").isNotNull())
+    # Two words that skip a letter each replace it; one that skips may also leave the word of the whole rotation.
+    other = F.when(F.col("place") == 1, F.col("next")).otherwise(F.col("first"))
+    left = F.when(shorter, F.col("left_whole"))
+    judged = scanned.select(
+        "word",
+        F.when(whole, F.col("n_shorter"))
+        .otherwise(F.col("n_skipping") - 1 + left.isNotNull().cast("long"))
+        .alias("n_near"),
+        F.when(whole, F.col("first_shorter")).otherwise(F.array_min(F.array(other, left))).alias("near"),
+    )
+    return judged.where("n_near > 0").groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("near").alias("near"))
 
 
 def roots(forms: DataFrame) -> DataFrame:
