@@ -152,3 +152,26 @@ def is_fraud(flag: Column | str = "Is_Fraud") -> Column:
 def is_legit(flag: Column | str = "Is_Fraud") -> Column:
     """True when the flag is exactly ``No``; false otherwise, null included."""
     return F.coalesce(_col(flag) == F.lit("No"), F.lit(False))
+
+
+def dollar_parts(amount: Column | str = "Amount") -> tuple[Column, Column]:
+    """A readable dollar amount as an exact decimal or, from ``HUGE_DOLLARS`` on, as a double; the other part is null.
+
+    Both parts can be added up in any order, or in windows, without losing cents.
+    """
+    value = dollars(amount)
+    exact = F.when(F.abs(value) < HUGE_DOLLARS, dollars_exact(amount).cast("decimal(28,10)"))
+    return exact, F.when(F.abs(value) >= HUGE_DOLLARS, value)
+
+
+def signed_amount(amount: Column | str = "Amount") -> Column:
+    """A dollar amount in any of the feed's spellings as a double; null if unreadable.
+
+    White space, ``$`` and commas are left out; what remains must be digits with
+    optional decimals, after ``-`` or in parentheses if negative: ``($1,200.00)``
+    gives -1200 and ``12.50`` gives 12.5.
+    """
+    plain = F.regexp_replace(_col(amount), r"(?U)[\s$,]", "")
+    digits = F.regexp_extract(plain, r"^(?:-?([0-9]+(?:\.[0-9]+)?)|\(([0-9]+(?:\.[0-9]+)?)\))\z", 0)
+    value = F.regexp_replace(digits, "[-()]", "").try_cast("double")
+    return F.when(digits.startswith("-") | digits.startswith("("), -value).otherwise(value)

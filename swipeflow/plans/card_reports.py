@@ -163,12 +163,12 @@ def heavy_hitter_merchants(spark: SparkSession, folder: str) -> DataFrame:
 _YEAR = "TRY_CAST(trim(\"Year\") AS INTEGER)"
 _MONTH = "TRY_CAST(trim(\"Month\") AS INTEGER)"
 _DOLLARS_EXACT = "TRY_CAST(substr(\"Amount\", 2) AS DECIMAL(38, 10))"
-_DOLLARS = f"CAST({_DOLLARS_EXACT} AS DOUBLE)"
+DOLLARS_SQL = f"CAST({_DOLLARS_EXACT} AS DOUBLE)"
 _SUM_DOLLARS = f"coalesce(CAST(sum({_DOLLARS_EXACT}) AS DOUBLE), 0)"
 _FRAUD = "count(*) FILTER (WHERE \"Is_Fraud\" = 'Yes')"
 _LEGIT = "count(*) FILTER (WHERE \"Is_Fraud\" = 'No')"
 _TIME_OK = "regexp_full_match(\"Time\", '([01]?[0-9]|2[0-3]):[0-5][0-9]')"
-_EVENT_TIME = (
+EVENT_TIME_SQL = (
     f"CASE WHEN {_TIME_OK} THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', "
     f"TRY_CAST(trim(\"Year\") AS INTEGER), TRY_CAST(trim(\"Month\") AS INTEGER), "
     f"TRY_CAST(trim(\"Day\") AS INTEGER), CAST(split_part(\"Time\", ':', 1) AS INTEGER), "
@@ -209,21 +209,21 @@ FROM card_txn GROUP BY 1, 2
 SPEND_BY_USER_MONTH_SQL = f"""
 SELECT "User" AS "user", {_YEAR} AS year, {_MONTH} AS month, count(*) AS txns,
        {_SUM_DOLLARS} AS spend,
-       count(*) FILTER (WHERE {_DOLLARS} < 0) AS refunds,
-       count(*) FILTER (WHERE {_DOLLARS} IS NULL) AS unreadable
+       count(*) FILTER (WHERE {DOLLARS_SQL} < 0) AS refunds,
+       count(*) FILTER (WHERE {DOLLARS_SQL} IS NULL) AS unreadable
 FROM card_txn GROUP BY 1, 2, 3
 """
 
 CARD_ACTIVITY_SUMMARY_SQL = f"""
 SELECT "User" AS "user", "Card" AS card, count(*) AS txns,
-       min({_EVENT_TIME}) AS first_use, max({_EVENT_TIME}) AS last_use,
+       min({EVENT_TIME_SQL}) AS first_use, max({EVENT_TIME_SQL}) AS last_use,
        {_SUM_DOLLARS} AS spend
 FROM card_txn GROUP BY 1, 2
 """
 
 IMPOSSIBLE_TRAVEL_SQL = f"""
 WITH t AS (
-  SELECT DISTINCT "User" AS "user", "Card" AS card, {_EVENT_TIME} AS et, upper(trim("Merchant_State")) AS place
+  SELECT DISTINCT "User" AS "user", "Card" AS card, {EVENT_TIME_SQL} AS et, upper(trim("Merchant_State")) AS place
   FROM card_txn WHERE "Use_Chip" IS DISTINCT FROM 'Online Transaction'
 )
 SELECT a."user", a.card, a.et AS first_time, a.place AS first_place, b.et AS second_time, b.place AS second_place
@@ -233,7 +233,7 @@ FROM t a JOIN t b ON a."user" = b."user" AND a.card = b.card AND a.place <> b.pl
 
 COMPROMISED_MERCHANTS_SQL = f"""
 WITH t AS (
-  SELECT "User" AS "user", "Card" AS card, "Merchant_Name" AS merchant, "Is_Fraud" AS flag, {_EVENT_TIME} AS et
+  SELECT "User" AS "user", "Card" AS card, "Merchant_Name" AS merchant, "Is_Fraud" AS flag, {EVENT_TIME_SQL} AS et
   FROM card_txn WHERE "Merchant_Name" IS NOT NULL
 ), v AS (
   SELECT a.merchant, a."user", a.card, max(CASE WHEN f.et IS NULL THEN 0 ELSE 1 END) AS hit
@@ -246,7 +246,7 @@ FROM v GROUP BY 1
 """
 
 CARD_DAILY_VELOCITY_SQL = f"""
-WITH t AS (SELECT "User", "Card", "Is_Fraud", {_EVENT_TIME} AS et FROM card_txn)
+WITH t AS (SELECT "User", "Card", "Is_Fraud", {EVENT_TIME_SQL} AS et FROM card_txn)
 SELECT "User" AS "user", "Card" AS card, CAST(et AS DATE) AS day, count(*) AS uses,
        {_FRAUD} AS fraud_uses, min(et) AS first_time, max(et) AS last_time
 FROM t WHERE et IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 8
@@ -279,7 +279,7 @@ TOP_MERCHANTS_BY_SPEND_SQL = f"""
 WITH s AS (
   SELECT "Merchant_Name" AS merchant_name, sum({_DOLLARS_EXACT}) AS spend, count(*) AS txns
   FROM card_txn
-  WHERE "Is_Fraud" = 'No' AND {_DOLLARS} IS NOT NULL AND "Merchant_Name" IS NOT NULL
+  WHERE "Is_Fraud" = 'No' AND {DOLLARS_SQL} IS NOT NULL AND "Merchant_Name" IS NOT NULL
   GROUP BY 1
 )
 SELECT CAST(row_number() OVER (ORDER BY spend DESC, merchant_name ASC) AS INTEGER) AS rank,
@@ -302,8 +302,8 @@ FROM m a LEFT JOIN m b
 
 AMOUNT_OUTLIERS_PER_CARD_SQL = f"""
 WITH r AS (
-  SELECT "User", "Card", "Year", "Month", "Day", "Time", "Amount", "Merchant_Name", {_DOLLARS} AS d
-  FROM card_txn WHERE {_DOLLARS} IS NOT NULL
+  SELECT "User", "Card", "Year", "Month", "Day", "Time", "Amount", "Merchant_Name", {DOLLARS_SQL} AS d
+  FROM card_txn WHERE {DOLLARS_SQL} IS NOT NULL
 ), s AS (
   SELECT "User", "Card", count(*) AS n, avg(d) AS mu, stddev_pop(d) AS sigma
   FROM r GROUP BY 1, 2 HAVING count(*) >= 10 AND stddev_pop(d) > 0
@@ -375,7 +375,7 @@ def card_merchant_novelty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CARD_MERCHANT_NOVELTY_SQL = f"""
-WITH r AS (SELECT "User", "Card", "Merchant_Name", {_EVENT_TIME} AS et FROM card_txn),
+WITH r AS (SELECT "User", "Card", "Merchant_Name", {EVENT_TIME_SQL} AS et FROM card_txn),
 u AS (
   SELECT "User" AS "user", "Card" AS card, year(et) AS year, month(et) AS month, count(*) AS uses
   FROM r WHERE et IS NOT NULL GROUP BY 1, 2, 3, 4

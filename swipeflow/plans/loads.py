@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeflow.operators.lake import lake_folder
-from swipeflow.operators.report import lines_of_period, reconcile_periods
+from swipeflow.operators.report import blank_to_null, lines_of_period, period_condition, reconcile_periods
 from swipeflow.schemas import (
     FRAUD_LAKE_COLUMNS,
     FRAUD_LAKE_DDL,
@@ -109,6 +109,39 @@ def replace_report_period(spark: SparkSession, lines: DataFrame, target: jdbc.Jd
     return deleted
 
 
+def load_new_files(spark: SparkSession, lines: DataFrame, target: jdbc.JdbcTable) -> int:
+    """Append the lines of those lake files that no earlier load has taken; returns the number of new files.
+
+    ``lines`` has the report columns and ``part_file``.  A second table, named
+    after the report table, lists the files taken and the load that took them.
+    The executors write new lines and file names to two side tables; one
+    transaction then adds both to the real ones.  A load that stops before that
+    leaves no trace, and one that stops after it finds nothing left to do.
+    Loads of one table must not run at the same time.
+    """
+    ledger = target.with_table(f"{target.table}_files")
+    new_lines, new_files = target.with_table(f"{target.table}_new"), target.with_table(f"{target.table}_new_files")
+    stored = blank_to_null(lines, [*REPORT_COLUMNS, "part_file"]).where(period_condition()).withColumn("load_no", F.lit(0))
+    files = lines.select("part_file").distinct().withColumn("load_no", F.lit(0))
+    jdbc.create_if_missing(stored, target)
+    jdbc.create_if_missing(files, ledger)
+    taken = jdbc.read(spark, ledger)
+    number = taken.agg(F.coalesce(F.max("load_no"), F.lit(0)) + 1).first()[0]
+    jdbc.overwrite(files.join(taken, "part_file", "left_anti").withColumn("load_no", F.lit(number)), new_files)
+    # The files now listed are fixed, whatever arrives in the lake meanwhile.
+    chosen = jdbc.read(spark, new_files).select("part_file").persist()
+    added = chosen.count()
+    if added:
+        fresh = stored.join(chosen, "part_file", "left_semi").withColumn("load_no", F.lit(number))
+        jdbc.overwrite(fresh.select(*stored.columns), new_lines)
+        jdbc.execute_together(spark, target, [
+            f"INSERT INTO {target.table} SELECT * FROM {new_lines.table}",
+            f"INSERT INTO {ledger.table} SELECT * FROM {new_files.table}",
+        ])
+    chosen.unpersist()
+    return added
+
+
 def _lake_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "report_lake"))
 
@@ -145,6 +178,15 @@ def report_replace_period(spark: SparkSession, folder: str, year: int = 2002, mo
     return jdbc.read(spark, target, split_by=PERIOD)
 
 
+def report_load_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lake's flat files, then what is new in the whole lake, then nothing; read the table back."""
+    target = embedded_report_table(spark, "report-new-files")
+    lines = _lake_lines(spark, folder)
+    for present in (lines.where(~F.col("part_file").contains("/")), lines, lines):
+        load_new_files(spark, present, target)
+    return jdbc.read(spark, target, split_by=PERIOD)
+
+
 def report_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lake's flat files only, then count all lake lines against table rows per stored period.
 
@@ -328,6 +370,11 @@ SELECT * FROM (SELECT {_LOADED} FROM report_lake)
 WHERE TRY_CAST("Year" AS INTEGER) = 2002 AND TRY_CAST("Month" AS INTEGER) = 10
 """
 
+REPORT_LOAD_NEW_FILES_SQL = f"""
+SELECT * FROM (SELECT {_LOADED}, part_file, CASE WHEN contains(part_file, '/') THEN 2 ELSE 1 END AS load_no FROM report_lake)
+WHERE "Year" IS NOT NULL AND "Year" <> '-1'
+"""
+
 REPORT_TABLE_RECONCILIATION_SQL = f"""
 SELECT "Year" AS year, "Month" AS month, count(*) AS lake_lines, count(*) FILTER (WHERE flat) AS table_rows,
        count(*) FILTER (WHERE NOT flat) AS missing

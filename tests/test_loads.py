@@ -19,6 +19,7 @@ SQL_CASES = [
     ("report_load_year_text", loads.REPORT_LOAD_YEAR_TEXT_SQL),
     ("report_replace_period", loads.REPORT_REPLACE_PERIOD_SQL),
     ("report_table_reconciliation", loads.REPORT_TABLE_RECONCILIATION_SQL),
+    ("report_load_new_files", loads.REPORT_LOAD_NEW_FILES_SQL),
     ("fraud_lake_compaction", loads.FRAUD_LAKE_COMPACTION_SQL),
     ("report_lake_compaction", loads.REPORT_LAKE_COMPACTION_SQL),
 ]
@@ -159,3 +160,33 @@ def test_reconciliation_shows_missing_periods(spark, small):
     out = {(r.year, r.month): r.missing for r in reconcile_periods(expected, loaded).collect()}
     assert out[("2002", "10")] == expected.where((F.col("Year") == "2002") & (F.col("Month") == "10")).count()
     assert all(v == 0 for k, v in out.items() if k != ("2002", "10"))
+
+
+def test_a_load_of_new_files_that_stopped_can_run_again(spark, small, monkeypatch):
+    target = loads.embedded_report_table(spark, "new-files-rerun")
+    lines = spark.read.parquet(f"{small}/report_lake.parquet")
+    flat = lines.where(~F.col("part_file").contains("/"))
+    assert loads.load_new_files(spark, flat, target) > 0
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jdbc, "execute_together", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.load_new_files(spark, lines, target)
+    assert jdbc.read(spark, target).select("load_no").distinct().count() == 1
+    assert loads.load_new_files(spark, lines, target) > 0
+    assert loads.load_new_files(spark, lines, target) == 0
+    whole = loads.embedded_report_table(spark, "new-files-whole")
+    loads.load_report(lines.select(*REPORT_COLUMNS), whole)
+    assert rows_of_spark(jdbc.read(spark, target).select(*REPORT_COLUMNS)) == rows_of_spark(jdbc.read(spark, whole))
+
+
+def test_statements_take_effect_together(spark, small):
+    target = loads.embedded_report_table(spark, "together")
+    loads.load_report(_lines(spark, small), target)
+    before = jdbc.read(spark, target).count()
+    with pytest.raises(Exception):
+        jdbc.execute_together(spark, target, [f"DELETE FROM {target.table}", "INSERT INTO nowhere VALUES (1)"])
+    assert jdbc.read(spark, target).count() == before
