@@ -62,9 +62,3 @@ def has_matches(spark: SparkSession, pattern: str) -> bool:
     fs, p = _fs_path(spark, pattern)
     found = fs.globStatus(p)
     return found is not None and len(found) > 0
-
-
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, or leave the one that exists."""
-    fs, p = _fs_path(spark, path)
-    fs.createNewFile(p)

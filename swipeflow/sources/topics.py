@@ -8,6 +8,7 @@ needs the ``spark-sql-kafka-0-10`` package on the cluster's class path.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,18 @@ def read_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.topics:
         df = df.where(F.col("topic").isin(*source.topics))
     return df
+
+
+def read_messages_since(spark: SparkSession, source: TopicSource, start: dt.datetime) -> DataFrame:
+    """Messages as a batch, without most of those sent before ``start``.
+
+    Kafka begins each partition at the first message of that time or later.
+    Late messages can follow at any offset, so reading goes on to the end.
+    """
+    if not source.brokers:
+        return read_messages(spark, source).where(F.col("timestamp") >= F.lit(start))
+    since = {
+        "startingTimestamp": str(int(start.timestamp() * 1000)),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    return read_messages(spark, replace(source, kafka_options=source.kafka_options | since))
