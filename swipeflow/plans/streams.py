@@ -21,7 +21,7 @@ from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
 from swipeflow.sources.topics import TopicSource, table_topic, stream_messages
-from swipeflow.streaming import alerts, feeds, monitors
+from swipeflow.streaming import alerts, feeds, merchant_risk, monitors
 
 _FEED_DDL = ", ".join(
     f"`{c}` {'DOUBLE' if c == 'Amount' else 'STRING'}" for c in TXN_COLUMNS[:-1]
@@ -105,6 +105,17 @@ def merchant_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_merchant_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every arriving transaction at a merchant with a high past fraud rate."""
+    work = fresh_dir(spark, "merchant-risk")
+    past = read_table(spark, table_path(folder, "card_txn"), ["Merchant_Name", "Is_Fraud"])
+    merchant_risk.risky_merchants(past).write.parquet(f"{work}/risky")
+    src = table_topic(folder, topics=(TOPIC_JSON,))
+    drain(merchant_risk.start_risk_alerts(spark, src, f"{work}/risky", f"{work}/alerts", f"{work}/checkpoint",
+                                          trigger="availableNow"))
+    return spark.read.parquet(f"{work}/alerts")
+
+
 def merchant_feed_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant feed in headerless files, one folder per year."""
     work = fresh_dir(spark, "merchant-feed-by-year")
@@ -277,6 +288,15 @@ SELECT topic, "partition", "offset", "timestamp", "User", "Card", "Merchant_Name
 FROM ({_DECODED}) WHERE "Is_Fraud" = 'Yes'
 """
 
+STREAM_MERCHANT_RISK_ALERTS_SQL = f"""
+WITH risky AS (
+  SELECT "Merchant_Name", avg(CASE WHEN "Is_Fraud" = 'Yes' THEN 1.0 ELSE 0 END) AS fraud_rate FROM card_txn
+  WHERE "Is_Fraud" IN ('Yes', 'No') AND "Merchant_Name" IS NOT NULL GROUP BY 1 HAVING count(*) >= 50 AND fraud_rate >= 0.02
+)
+SELECT "partition", "offset", "timestamp", "User", "Card", "Merchant_Name", "Amount", fraud_rate
+FROM ({_DECODED}) JOIN risky USING ("Merchant_Name")
+"""
+
 STREAM_FRAUD_SHARE_HOURLY_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS messages,
        count(*) FILTER (WHERE "Is_Fraud" = 'Yes') AS fraud,

@@ -12,7 +12,7 @@ from swipeflow.sinks.lakes import SinkGuardError
 from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.topics import TopicSource, stream_messages
-from swipeflow.streaming import alerts, feeds, monitors
+from swipeflow.streaming import alerts, feeds, merchant_risk, monitors
 from tests.oracle import assert_same, rows_of_spark, same_rows
 
 SQL_CASES = [
@@ -24,6 +24,7 @@ SQL_CASES = [
     ("merchant_feed_by_year", streams.MERCHANT_FEED_BY_YEAR_SQL),
     ("raw_archive", streams.RAW_ARCHIVE_SQL),
     ("fraud_alerts_upsert", streams.FRAUD_ALERTS_UPSERT_SQL),
+    ("stream_merchant_risk_alerts", streams.STREAM_MERCHANT_RISK_ALERTS_SQL),
     ("stream_topic_window_counts", streams.STREAM_TOPIC_WINDOW_COUNTS_SQL),
     ("stream_fraud_share_hourly", streams.STREAM_FRAUD_SHARE_HOURLY_SQL),
     ("stream_merchant_running_totals", streams.STREAM_MERCHANT_RUNNING_TOTALS_SQL),
@@ -206,3 +207,18 @@ def test_delimited_feed_is_the_decoded_topic_without_fraud(spark, folder):
     decoded = decode_delimited_messages(spark.read.parquet(f"{folder}/txn_messages.parquet"))
     want = decoded.where(~F.coalesce(F.col("Is_Fraud") == "Yes", F.lit(False))).select(*TXN_COLUMNS[:-1])
     assert same_rows(rows_of_spark(streams.delimited_feed(spark, folder)), rows_of_spark(want))
+
+
+def test_risk_alerts_are_written_once_across_a_restart(spark, small, scratch):
+    messages = spark.read.parquet(f"{small}/txn_messages.parquet").where(F.col("topic") == TOPIC_JSON)
+    past = spark.read.parquet(f"{small}/card_txn.parquet")
+    merchant_risk.risky_merchants(past, min_labelled=1, min_rate=0.0).write.parquet(f"{scratch}/risky")
+    for part in range(2):
+        messages.where(F.col("offset") % 2 == part).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        streams.drain(merchant_risk.start_risk_alerts(
+            spark, TopicSource(path=f"{scratch}/topic"), f"{scratch}/risky", f"{scratch}/out", f"{scratch}/checkpoint", "availableNow"
+        ))
+    found = spark.read.parquet(f"{scratch}/out")
+    expected = merchant_risk.risk_alerts(messages, spark.read.parquet(f"{scratch}/risky"))
+    assert found.count() > 100
+    assert rows_of_spark(found) == rows_of_spark(expected)
