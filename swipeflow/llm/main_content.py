@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -31,7 +32,7 @@ TRAINING_PAGES = 500
 JUDGED_AT_ONCE = 100
 TREES, DEPTH, BINS, RATE = 40, 3, 16, 0.3
 
-UNSEEN = frozenset("head script style noscript template svg iframe object canvas select textarea".split())
+UNSEEN = frozenset("head title script style noscript template svg iframe object canvas select textarea".split())
 #: Elements that may stand in a page's head; any other start tag ends a head left open.
 HEAD_TAGS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -60,10 +61,16 @@ class Page(HTMLParser):
         self.runs: list[tuple[int, list[str]]] = []
         self.links, self.elements = [0], [1]
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.open_tags = Counter()
         self.hidden, self.in_link, self.fresh = 0, 0, True
         self.feed(html)
         self.close()
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """End of a comment; one that is never closed runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
             self.close_until("head")
@@ -88,15 +95,19 @@ class Page(HTMLParser):
             self.elements.append(1)
             block, self.fresh = len(self.tag) - 1, True
         self.open.append((tag, block))
+        self.open_tags[tag] += 1
         self.hidden += tag in UNSEEN
         self.in_link += tag == "a"
 
     def close_until(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Close the nearest open ``tag``, unless one of ``within`` encloses it more closely."""
+        if not self.open_tags[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             name = self.open[place][0]
             if name == tag:
                 for gone, _ in self.open[place:]:
+                    self.open_tags[gone] -= 1
                     self.hidden -= gone in UNSEEN
                     self.in_link -= gone == "a"
                 del self.open[place:]

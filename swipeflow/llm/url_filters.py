@@ -53,6 +53,7 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .select(
             F.concat("host", "path").alias("rule"),
             "verdict",
+            "host",
             F.length("host").alias("host_length"),
             digest(F.col("host"), F.col("path")).alias("digest"),
         )
@@ -60,8 +61,10 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     lengths = rules.where("path is not null").agg(F.collect_set(F.length("path")))
     labels = F.split("host", r"\.")
+    # No suffix with more labels than the longest rule host can fit.
+    most = usable.agg(F.max(F.size(F.split("host", r"\."))))
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - F.col("most") + 1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
     expressions = (
@@ -70,11 +73,12 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("n", F.explode(lengths.scalar()))
         .where(F.col("n") <= F.length("path"))
+        .withColumn("most", most.scalar())
         .withColumn("suffix", F.explode(suffixes))
         .select("host", "path", digest(F.col("suffix"), F.substr("path", F.lit(1), F.col("n"))).alias("full"))
     )
     matched = expressions.join(
-        usable, (short_hash(F.col("full")) == F.col("short")) & (F.col("full") == F.col("digest"))
+        usable.drop("host"), (short_hash(F.col("full")) == F.col("short")) & (F.col("full") == F.col("digest"))
     )
     precedence = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block")
     return matched.groupBy("host", "path").agg(

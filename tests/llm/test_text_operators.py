@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -267,3 +268,30 @@ def test_co_trained_scores_separate_held_out_documents(spark):
     found = {r["doc_id"]: r["kept"] for r in quality_classifier.score(documents, labels).collect()}
     assert sum(found[i] == (i % 4 > 0) for i in range(200, 400)) >= 195
     assert all(r["kept"] for r in quality_classifier.score(documents, labels.limit(0)).collect())
+
+
+def test_pages_with_stray_tags_titles_and_open_comments(spark):
+    article = "<article><p>" + "The bridge opened in May, and many people came. " * 12 + "</p></article>"
+    pages = {
+        "title": f"<title>Only a title</title><body>{article}",
+        "comment": f"<body>{article}<!-- oops <p>never shown",
+        "script": f"<body><script>x = '<!--'</script>{article}",
+        "stray": f"<body>{'<b>' * 50_000}{'</i>' * 50_000}{article}",
+        "null": None,
+    }
+    rows = spark.createDataFrame(list(pages.items()), "name string, html string")
+    began = time.monotonic()
+    found = dict(rows.select("name", main_content.main_text(F.col("html"))).collect())
+    assert time.monotonic() - began < 60
+    text = ("The bridge opened in May, and many people came. " * 12).strip()
+    assert found == {name: text if html else "" for name, html in pages.items()}
+
+
+def test_url_rules_on_a_host_of_many_labels(spark):
+    host = "a." * 50_000 + "example.org"
+    pages = spark.createDataFrame([(f"http://{host}/es/1",), (f"http://{host}/x",)], "url string")
+    rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block")], "host string, path string, verdict string")
+    began = time.monotonic()
+    judged = url_filters.judge_urls(pages, rules).select("path", "rule").collect()
+    assert time.monotonic() - began < 30
+    assert dict(judged) == {"/es/1": "example.org/es/", "/x": "org/"}
