@@ -27,12 +27,13 @@ from swipeflow.streaming.quarantine import start_quarantine_stream
 
 
 def _source(args, default_topic: str, starting: str = "earliest", fail_on_loss: bool = True) -> TopicSource:
-    topic = args.topic or default_topic
-    if args.brokers:
-        return TopicSource(topics=(topic,), brokers=args.brokers, starting_offsets=starting,
-                           fail_on_data_loss=fail_on_loss, max_per_trigger=args.max_per_trigger)
-    return TopicSource(topics=(topic,), path=args.topic_path, starting_offsets=starting,
-                       max_per_trigger=args.max_per_trigger)
+    """The topic a command reads; ``starting`` and ``fail_on_loss`` hold unless the command line says otherwise."""
+    place = {"brokers": args.brokers} if args.brokers else {"path": args.topic_path}
+    return TopicSource(
+        topics=(args.topic or default_topic,), starting_offsets=args.starting_offsets or starting,
+        fail_on_data_loss=fail_on_loss if args.fail_on_data_loss is None else args.fail_on_data_loss,
+        min_partitions=args.min_partitions, max_per_trigger=args.max_per_trigger, **place,
+    )
 
 
 def _stream_args(p: argparse.ArgumentParser, out_name: str) -> None:
@@ -43,6 +44,10 @@ def _stream_args(p: argparse.ArgumentParser, out_name: str) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default=None, help='"availableNow", "once" or an interval like "5 seconds"')
     p.add_argument("--max-per-trigger", type=int, default=None)
+    p.add_argument("--starting-offsets", help='where a new checkpoint starts: "earliest", "latest" or offsets in JSON')
+    p.add_argument("--fail-on-data-loss", action=argparse.BooleanOptionalAction, default=None,
+                   help="stop if the broker has dropped messages not yet read")
+    p.add_argument("--min-partitions", type=int, help="read each batch in at least so many tasks")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -87,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--month")
     p.add_argument("--text-period", action="store_true", help="compare year and month as text")
     p.add_argument("--partitioned", action="store_true")
+    p.add_argument("--split-files", action="store_true",
+                   help="read large files in many tasks; no value may hold a line break")
 
     p = sub.add_parser("replace-period", help="replace one period of the report table")
     p.add_argument("--lake", required=True)
@@ -163,7 +170,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load-report":
         target = jdbc.JdbcTable.from_env(args.url, args.table, args.driver)
         loads.load_report_from_lake(spark, args.lake, target, period(args.year), period(args.month),
-                                    partitioned=args.partitioned, preview=True)
+                                    partitioned=args.partitioned, preview=True, multi_line=not args.split_files)
     elif args.command == "replace-period":
         target = jdbc.JdbcTable.from_env(args.url, args.table, args.driver)
         lines = read_lake(spark, args.lake, partition_columns=("Year", "Month") if args.partitioned else ())

@@ -70,13 +70,14 @@ def load_report(lines: DataFrame, target: jdbc.JdbcTable, year: int | str | None
 
 def load_report_from_lake(spark: SparkSession, lake: str, target: jdbc.JdbcTable,
                           year: int | str | None = None, month: int | str | None = None,
-                          partitioned: bool = False, preview: bool = True) -> DataFrame:
+                          partitioned: bool = False, preview: bool = True, multi_line: bool = True) -> DataFrame:
     """Read a CSV report lake with the fixed text schema and load one period.
 
     For a partitioned lake the period filter on ``Year``/``Month`` prunes the
-    scan to the matching folders.
+    scan to the matching folders.  Without ``multi_line`` large files are read
+    by many tasks, see :func:`read_lake`.
     """
-    lines = read_lake(spark, lake, partition_columns=("Year", "Month") if partitioned else ())
+    lines = read_lake(spark, lake, partition_columns=("Year", "Month") if partitioned else (), multi_line=multi_line)
     return load_report(lines, target, year, month, preview)
 
 

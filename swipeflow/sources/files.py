@@ -72,7 +72,7 @@ def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, path: str, keep_empty: bool = False,
-              partition_columns: tuple[str, ...] = ()) -> DataFrame:
+              partition_columns: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
     """Read a report lake with the fixed eight-column text schema.
 
     By default empty text reads as null, as a plain CSV reader sees it; with
@@ -80,10 +80,15 @@ def read_lake(spark: SparkSession, path: str, keep_empty: bool = False,
     ``Year=``/``Month=`` folders pass ``partition_columns``: they are read as
     text from the folder names (``09`` stays ``09``) and the result keeps the
     report column order.
+
+    Values may hold line breaks, so each file is read in one task.  Without
+    ``multi_line`` large files are split over many tasks; use that where no
+    value has a line break.
     """
     file_cols = [c for c in REPORT_COLUMNS if c not in partition_columns]
     schema = text_struct(file_cols + list(partition_columns))
-    reader = spark.read.schema(schema).options(**LAKE_CSV_OPTIONS).option("header", True)
+    options = LAKE_CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+    reader = spark.read.schema(schema).options(**options).option("header", True)
     if keep_empty:
         reader = reader.option("nullValue", NULL_MARKER).option("emptyValue", "")
     return reader.csv(path).select(*REPORT_COLUMNS)

@@ -1,10 +1,11 @@
+import argparse
 import os
 
 from pyspark.sql import functions as F
 
 from swipeflow import cli
 from swipeflow.plans.loads import EMBEDDED_DRIVER
-from swipeflow.schemas import TXN_COLUMNS
+from swipeflow.schemas import TOPIC_JSON, TXN_COLUMNS
 from swipeflow.sinks.lakes import write_csv
 from swipeflow.sources.files import read_lake
 
@@ -35,3 +36,18 @@ def test_publish_clean_load_and_compact_from_the_command_line(spark, small, scra
     assert cli.main(["compact", "--source", fraud_src, "--target", os.path.join(scratch, "fraud-c"),
                      "--files", "2"]) == 0
     assert spark.read.csv(os.path.join(scratch, "fraud-c")).count() == spark.read.csv(fraud_src).count()
+
+
+def test_stream_commands_choose_where_and_how_to_read():
+    parser = argparse.ArgumentParser()
+    cli._stream_args(parser, "--out")
+
+    def options(*given, **defaults):
+        args = parser.parse_args(["--brokers", "b:9092", "--out", "o", "--checkpoint", "c", *given])
+        return cli._source(args, TOPIC_JSON, **defaults).kafka_reader_options()
+
+    plain = options(starting="latest", fail_on_loss=False)
+    assert (plain["startingOffsets"], plain["failOnDataLoss"], "minPartitions" in plain) == ("latest", "false", False)
+    chosen = options("--starting-offsets", '{"card-txn":{"0":5}}', "--fail-on-data-loss", "--min-partitions", "64", fail_on_loss=False)
+    assert (chosen["startingOffsets"], chosen["failOnDataLoss"], chosen["minPartitions"]) == ('{"card-txn":{"0":5}}', "true", "64")
+    assert options("--no-fail-on-data-loss")["failOnDataLoss"] == "false"

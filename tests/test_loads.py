@@ -11,6 +11,7 @@ from swipeflow.schemas import REPORT_COLUMNS, TXN_COLUMNS, TXN_JSON_KEYS
 from swipeflow.sinks import jdbc
 from swipeflow.sinks.lakes import SinkGuardError, write_csv
 from swipeflow.sinks import paths
+from swipeflow.sources.files import read_lake
 from tests.oracle import assert_same, rows_of_spark, same_rows
 
 SQL_CASES = [
@@ -190,3 +191,16 @@ def test_statements_take_effect_together(spark, small):
     with pytest.raises(Exception):
         jdbc.execute_together(spark, target, [f"DELETE FROM {target.table}", "INSERT INTO nowhere VALUES (1)"])
     assert jdbc.read(spark, target).count() == before
+
+
+def test_a_large_lake_file_is_read_by_several_tasks(spark, small, scratch):
+    lines = _lines(spark, small).fillna("").where(~F.concat_ws("", *REPORT_COLUMNS).rlike("[\r\n]"))
+    write_csv(lines.coalesce(1), f"{scratch}/lake")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        whole, split = read_lake(spark, f"{scratch}/lake"), read_lake(spark, f"{scratch}/lake", multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert rows_of_spark(whole) == rows_of_spark(split)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
