@@ -18,8 +18,8 @@ from swipeflow.operators import fraud_model as fm
 from swipeflow.plans import loads, models
 from swipeflow.schemas import FRAUD_LAKE_DDL, TOPIC_DELIMITED, TOPIC_JSON, TOPIC_SPACED
 from swipeflow.sinks import jdbc
-from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files, publish_to_kafka
-from swipeflow.sources.files import read_headered_csv, read_lake
+from swipeflow.sinks.topics import delimited_messages, export_messages, json_messages, publish_to_files, publish_to_kafka
+from swipeflow.sources.files import read_exports, read_headered_csv, read_lake
 from swipeflow.sources.topics import TopicSource
 from swipeflow.operators.quality import validate_transactions, write_invalid_rows
 from swipeflow.streaming import alerts, feeds
@@ -83,6 +83,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--first-partition", type=int, default=0,
                    help="number of the first partition written to --topic-path; earlier runs must not have used it")
 
+    p = sub.add_parser("publish-exports", help="publish CSV files or folders as JSON messages, each by its own header")
+    p.add_argument("--csv", required=True, nargs="+")
+    p.add_argument("--brokers")
+    p.add_argument("--topic-path")
+    p.add_argument("--topic", default=TOPIC_JSON)
+    p.add_argument("--first-partition", type=int, default=0, help="as for publish")
+
     p = sub.add_parser("load-report", help="replace the report table with one period of the lake")
     p.add_argument("--lake", required=True)
     p.add_argument("--url", required=True)
@@ -159,10 +166,13 @@ def main(argv: list[str] | None = None) -> int:
                                         trigger=args.trigger)
     elif args.command == "validate":
         write_invalid_rows(validate_transactions(read_headered_csv(spark, args.csv)), args.out)
-    elif args.command == "publish":
-        rows = read_headered_csv(spark, args.csv)
-        topic = args.topic or (TOPIC_DELIMITED if args.delimited else TOPIC_JSON)
-        messages = delimited_messages(rows, topic) if args.delimited else json_messages(rows, topic)
+    elif args.command in ("publish", "publish-exports"):
+        if args.command == "publish-exports":
+            messages = export_messages(read_exports(spark, args.csv), args.topic)
+        else:
+            rows = read_headered_csv(spark, args.csv)
+            topic = args.topic or (TOPIC_DELIMITED if args.delimited else TOPIC_JSON)
+            messages = delimited_messages(rows, topic) if args.delimited else json_messages(rows, topic)
         if args.brokers:
             publish_to_kafka(messages, args.brokers)
         else:

@@ -20,6 +20,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def case_folded(text: Column | str) -> Column:
+    """Text with its letter case removed, so ``Straße`` equals ``STRASSE``.
+
+    Upper-casing first expands letters such as ``ß``.  The dotless ``ı`` has
+    no other case form and is kept apart from ``i``; a final ``ς`` becomes ``σ``.
+    """
+    # Spark would shorten lower(upper(x)) to lower(x); here a step lies between them.
+    upper = F.translate(F.upper(F.translate(_col(text), "ı", "\ue000")), "\ue000", "ı")
+    return F.translate(F.lower(upper), "ς", "σ")
+
+
 def date_label(day: Column | str = "Day", month: Column | str = "Month",
                year: Column | str = "Year") -> Column:
     """``Day/Month/Year`` exactly as stored; null parts are skipped."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipeflow.functions.fields import place_name
+from swipeflow.functions.fields import case_folded, place_name
 from swipeflow.operators.transactions import side_of_flag
-from swipeflow.schemas import TXN_COLUMNS
+from swipeflow.schemas import TXN_COLUMNS, text_struct
 
 # Format of each checked field, in the order problems are reported.
 FIELD_FORMATS = [
@@ -23,8 +23,8 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def city_norm(city: str = "Merchant_City") -> Column:
-    """City with surrounding white space removed and lower-cased; null if empty."""
-    n = F.lower(F.regexp_replace(F.col(city), _EDGE_SPACE, ""))
+    """City without surrounding white space and letter case; null if empty."""
+    n = case_folded(F.regexp_replace(F.col(city), _EDGE_SPACE, ""))
     return F.when(n != "", n)
 
 
@@ -114,3 +114,8 @@ def write_invalid_rows(validated: DataFrame, path: str) -> None:
 def write_sides(rows: DataFrame, path: str) -> None:
     """Write each side of the fraud split to its own folder, ``side=fraud`` and ``side=not_fraud``."""
     split_by_fraud_flag(rows).write.mode("overwrite").partitionBy("side").parquet(path)
+
+
+def read_sides(spark: SparkSession, path: str) -> DataFrame:
+    """Both sides of a written fraud split; a condition on ``side`` opens only that side's folder."""
+    return spark.read.schema(text_struct([*TXN_COLUMNS, "side"])).parquet(path)

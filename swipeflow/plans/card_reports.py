@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipeflow.operators import card_analytics as ca
 from swipeflow.operators import card_history, quality, sketches
 from swipeflow.schemas import TXN_COLUMNS
-from swipeflow.session import table_path
+from swipeflow.session import fresh_dir, table_path
 from swipeflow.sources.files import read_table
 
 
@@ -112,13 +112,17 @@ def amount_outliers_per_card(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_card_txn(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source row with the list of format checks it fails."""
-    return quality.validate_transactions(_txn(spark, folder))
+    """Every source row with the list of format checks it fails; failing rows also go to a quarantine folder."""
+    checked = quality.validate_transactions(_txn(spark, folder))
+    quality.write_invalid_rows(checked, f"{fresh_dir(spark, 'validate')}/invalid")
+    return checked
 
 
 def split_by_fraud_flag(spark: SparkSession, folder: str) -> DataFrame:
-    """Every source row once, labelled with its side: fraud or not_fraud."""
-    return quality.split_by_fraud_flag(_txn(spark, folder))
+    """The source rows written to one folder per side, fraud and not_fraud, and read back."""
+    out = f"{fresh_dir(spark, 'fraud-split')}/sides"
+    quality.write_sides(_txn(spark, folder), out)
+    return quality.read_sides(spark, out)
 
 
 def duplicate_card_txn(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,8 @@ from swipeflow.schemas import (
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks import jdbc, paths
 from swipeflow.sinks.lakes import SinkGuardError, guard_compaction_target, write_csv
-from swipeflow.sinks.topics import delimited_messages, json_messages, publish_to_files
-from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
+from swipeflow.sinks.topics import delimited_messages, export_messages, json_messages, publish_to_files
+from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_exports, read_headerless, read_lake, read_table
 
 #: Columns that split the report table into parts read in parallel.
 PERIOD = ("Year", "Month")
@@ -335,6 +335,12 @@ def publish_transactions(spark: SparkSession, folder: str, topic: str = TOPIC_JS
     return _published(spark, json_messages(rows, topic), "publish-json").select("key", "value", "topic")
 
 
+def publish_csv_exports(spark: SparkSession, exports: list[str], topic: str = TOPIC_JSON) -> DataFrame:
+    """Every row of several CSV exports published by its own export's header; the topic read back."""
+    messages = export_messages(read_exports(spark, exports), topic)
+    return _published(spark, messages, "publish-exports").select("key", "value", "topic")
+
+
 def publish_delimited(spark: SparkSession, folder: str, topic: str = TOPIC_DELIMITED) -> DataFrame:
     """Every source row published as one comma-separated message; the topic read back."""
     rows = read_table(spark, table_path(folder, "card_txn"))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeflow.operators.compare import require_same_rows
 from swipeflow.operators.sessions import card_sessions
+from swipeflow.operators.transactions import clean_transactions
 from swipeflow.schemas import TOPIC_DELIMITED, TOPIC_JSON, TXN_COLUMNS, text_struct
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks.lakes import start_parquet_stream
@@ -21,7 +23,7 @@ from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
 from swipeflow.sources.topics import TopicSource, table_topic, stream_messages
-from swipeflow.streaming import alerts, feeds, merchant_risk, monitors
+from swipeflow.streaming import alerts, feeds, merchant_risk, monitors, replays
 
 _FEED_DDL = ", ".join(
     f"`{c}` {'DOUBLE' if c == 'Amount' else 'STRING'}" for c in TXN_COLUMNS[:-1]
@@ -127,14 +129,21 @@ def merchant_feed_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_clean_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the source table as JSON messages, then clean them as the stream does."""
+    """Publish the source table as JSON messages, then clean them as the stream does.
+
+    Raises if the lake doesn't hold exactly the rows that cleaning the table gives.
+    """
     work = fresh_dir(spark, "roundtrip")
     rows = read_table(spark, table_path(folder, "card_txn"))
+    # Only a table in fewer parts than there are cores is worth spreading.
+    cores = spark.sparkContext.defaultParallelism
     publish_to_files(json_messages(rows, TOPIC_JSON), f"{work}/topic/run-0",
-                     partitions=spark.sparkContext.defaultParallelism)
+                     partitions=cores if rows.rdd.getNumPartitions() < cores else None)
     src = TopicSource(topics=(TOPIC_JSON,), path=f"{work}/topic/run-0")
     drain(feeds.start_clean_stream(spark, src, f"{work}/lake", f"{work}/checkpoint", trigger="availableNow"))
-    return _report_rows(spark, f"{work}/lake")
+    lake = _report_rows(spark, f"{work}/lake")
+    require_same_rows(lake, clean_transactions(rows.fillna("")), "the lake")
+    return lake
 
 
 def fraud_alerts_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +158,7 @@ def _monitor(spark: SparkSession, folder: str, build, keys: list[str], label: st
              topics: tuple[str, ...] = ()) -> DataFrame:
     work = fresh_dir(spark, label)
     stream = stream_messages(spark, table_topic(folder, topics=topics))
-    drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", trigger="availableNow",
+    drain(start_result_log(build(stream), f"{work}/result", f"{work}/checkpoint", keys, trigger="availableNow",
                            state_partitions=spark.sparkContext.defaultParallelism))
     return read_result_log(spark, f"{work}/result", keys)
 
@@ -190,7 +199,12 @@ def approx_distinct_payloads_hourly(spark: SparkSession, folder: str) -> DataFra
 
 def stream_dedup_replays(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct card-txn payload once, with its earliest message."""
-    return _monitor(spark, folder, monitors.first_payloads, ["payload"], "dedup", (TOPIC_JSON,))
+    work = fresh_dir(spark, "dedup")
+    for query in replays.start_replay_removal(spark, table_topic(folder, topics=(TOPIC_JSON,)), f"{work}/out",
+                                              f"{work}/checkpoint", trigger="availableNow",
+                                              state_partitions=spark.sparkContext.defaultParallelism):
+        drain(query)
+    return replays.read_first_payloads(spark, f"{work}/out")
 
 
 def stream_card_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from swipeflow.schemas import REPORT_COLUMNS, TXN_COLUMNS, text_struct
@@ -53,12 +53,32 @@ def read_headered_csv(spark: SparkSession, path: str, columns: list[str] = TXN_C
     missing = [name for name in header_names or columns if plain_name(name) not in places]
     if missing:
         raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-    rows = reader.schema(text_struct(found)).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
-    rows = rows.toDF(*[f"field_{i}" for i in range(len(found))])
+    rows = _numbered_fields(reader, path, found)
     bound = [F.col(f"field_{places[plain_name(h)]}").alias(c) for h, c in zip(header_names or columns, columns)]
     return rows.select(*bound).fillna("")
 
 
+def _numbered_fields(reader: DataFrameReader, paths: str | list[str], names: list[str]) -> DataFrame:
+    """All fields as text, as ``field_0``, ``field_1`` and so on; a file with another header than ``names`` raises."""
+    rows = reader.schema(text_struct(names)).option("enforceSchema", False).option("mode", "FAILFAST").csv(paths)
+    return rows.toDF(*[f"field_{i}" for i in range(len(names))])
+
+
+def read_exports(spark: SparkSession, exports: list[str]) -> list[tuple[list[str], DataFrame]]:
+    """CSV exports whose columns differ in order and number: one pair of header and rows per distinct header.
+
+    Each export is a file, or a folder of files with one header.  Its fields
+    are text, named ``field_0`` and so on in the header's order; empty cells
+    read as ``""``.  Values may hold line breaks, so each file is read in one
+    task.  Exports that share a header are read together.
+    """
+    reader = spark.read.options(**LAKE_CSV_OPTIONS).option("header", True)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for export in exports:
+        by_header.setdefault(tuple(reader.csv(export).columns), []).append(export)
+    return [(list(names), _numbered_fields(reader, paths, names).fillna("")) for names, paths in by_header.items()]
+
+
 def read_headerless(spark: SparkSession, path: str, schema) -> DataFrame:
     """A headerless CSV folder in the lake's dialect, with empty text kept apart from null.
 

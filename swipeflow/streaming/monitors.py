@@ -1,9 +1,9 @@
-"""Stateful streaming monitors: windowed counts, running totals, first occurrences.
+"""Stateful streaming monitors: windowed counts and running totals.
 
 Each function turns a message stream into a streaming aggregation.  None of
 them sets a watermark: every message counts however late it arrives, so the
-state keeps one row per key (topic window, hour, merchant, month, partition
-or payload).  Run them with :func:`swipeflow.sinks.results.start_result_log`,
+state keeps one row per key (topic window, hour, merchant, month or
+partition).  Run them with :func:`swipeflow.sinks.results.start_result_log`,
 which writes only the keys that changed in each micro-batch.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import event_time, is_fraud, is_legit
-from swipeflow.functions.payloads import decode_json, decode_json_fields, payload_text
+from swipeflow.functions.payloads import decode_json, decode_json_fields
 from swipeflow.schemas import TOPIC_JSON, TXN_COLUMNS
 from swipeflow.streaming.feeds import cleaned_messages
 
@@ -90,23 +90,6 @@ def distinct_payloads_hourly(messages: DataFrame) -> DataFrame:
     return out.select(F.col("w.start").alias("window_start"), "messages", "distinct_estimate")
 
 
-def first_payloads(messages: DataFrame) -> DataFrame:
-    """For each distinct JSON-topic payload, its earliest message.
-
-    Earliest means least timestamp, then least partition, then least
-    offset; a replay arriving hours later only updates the key if it is
-    earlier by that order, which it never is for a genuine resend.
-    """
-    m = messages.where(
-        (F.col("topic") == TOPIC_JSON) & F.col("value").isNotNull() & (F.octet_length("value") > 0)
-    )
-    first = m.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"))
-    return first.select(
-        F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
-        F.col("f.timestamp").alias("timestamp"), payload_text("value").alias("payload"),
-    )
-
-
 def card_events(messages: DataFrame) -> DataFrame:
     """(user, card, event time) of every JSON message with a readable card and time."""
     decoded = decode_json_fields(messages.where(F.col("topic") == TOPIC_JSON),

@@ -94,3 +94,9 @@ def test_heavy_hitters(spark, folder):
             assert m not in got
     for m, est in got.items():
         assert abs(est - exact[m]) <= 0.001 * n
+
+
+def test_cities_that_differ_in_letter_case_are_one(spark):
+    from swipeflow.operators.quality import city_spelling_variants
+    cities = spark.createDataFrame([("Straße",), (" STRASSE ",), ("Diyarbakır",), ("diyarbakir",)], "Merchant_City string")
+    assert [tuple(r) for r in city_spelling_variants(cities).collect()] == [("strasse", 2, 2)]

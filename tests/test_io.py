@@ -135,3 +135,28 @@ def test_invalid_rows_and_sides_are_written(spark, small, scratch):
     fraud = spark.read.parquet(f"{scratch}/sides/side=fraud").count()
     other = spark.read.parquet(f"{scratch}/sides/side=not_fraud").count()
     assert fraud + other == rows.count() and fraud == rows.where(F.col("Is_Fraud") == "Yes").count()
+
+
+def test_exports_with_different_headers_are_published_by_name(spark, scratch):
+    import json
+    from swipeflow.plans.loads import publish_csv_exports
+    # Exports made up for the test.
+    texts = {"a": 'User,Is Fraud?,City\n1,No,"Köln, ""Altstadt"""\n2,,\n', "b": 'City,User\n"two\nlines",3\n', "c": "City,User\nRome,4\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    sent = publish_csv_exports(spark, [f"{scratch}/{name}.csv" for name in texts], topic="exports").collect()
+    assert {m.topic for m in sent} == {"exports"} and all(m.key is None for m in sent)
+    assert sorted((json.loads(bytes(m.value)) for m in sent), key=lambda m: m["User"]) == [
+        {"User": "1", "Is Fraud?": "No", "City": 'Köln, "Altstadt"'}, {"User": "2", "Is Fraud?": "", "City": ""},
+        {"City": "two\nlines", "User": "3"}, {"City": "Rome", "User": "4"},
+    ]
+
+
+def test_row_comparison_sees_lost_and_changed_rows(spark):
+    from swipeflow.operators.compare import require_same_rows
+    rows = spark.createDataFrame([("a", 1.5), ("a", 1.5), (None, None)], "t string, x float")
+    require_same_rows(rows.orderBy("x"), rows, "copy")
+    for other in (rows.distinct(), rows.withColumn("t", F.lit("b"))):
+        with pytest.raises(RuntimeError):
+            require_same_rows(other, rows, "copy")

@@ -114,7 +114,7 @@ def test_result_log_accumulates_across_runs(spark, small, scratch):
     for run, part in enumerate([rows.where(F.col("Card") < "2"), rows.where(F.col("Card") >= "2")]):
         _publish(spark, part, topic, run)
         stream = stream_messages(spark, _source(topic))
-        streams.drain(start_result_log(monitors.merchant_running_totals(stream), out, ck, trigger="availableNow"))
+        streams.drain(start_result_log(monitors.merchant_running_totals(stream), out, ck, ["merchant_name"], trigger="availableNow"))
     got = read_result_log(spark, out, ["merchant_name"])
     batch = monitors.merchant_running_totals(spark.read.parquet(f"{topic}/*"))
     assert same_rows(rows_of_spark(got), rows_of_spark(batch))
