@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeflow.operators import card_analytics as ca
-from swipeflow.operators import card_history, quality, sketches
+from swipeflow.operators import baskets, card_history, quality, sketches
 from swipeflow.schemas import TXN_COLUMNS
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sources.files import read_table
@@ -111,6 +111,11 @@ def amount_outliers_per_card(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merchants_used_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants that cards use on the same day more often than by chance, to plan joint offers."""
+    return baskets.merchants_used_together(_txn(spark, folder, ["User", "Card", "Year", "Month", "Day", "Merchant_Name"]))
+
+
 def validate_card_txn(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row with the list of format checks it fails; failing rows also go to a quarantine folder."""
     checked = quality.validate_transactions(_txn(spark, folder))
@@ -332,6 +337,25 @@ SELECT *, len(problems) = 0 AS valid FROM (
 )
 """
 
+MERCHANTS_USED_TOGETHER_SQL = """
+WITH v AS (
+  SELECT DISTINCT "User" AS u, "Card" AS c, "Merchant_Name" AS m,
+         TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(trim("Year") AS INTEGER), TRY_CAST(trim("Month") AS INTEGER),
+                         TRY_CAST(trim("Day") AS INTEGER)) AS DATE) AS d
+  FROM card_txn WHERE "Merchant_Name" IS NOT NULL
+), visits AS (SELECT * FROM v WHERE d IS NOT NULL),
+n AS (SELECT m, count(*) AS trips FROM visits GROUP BY 1),
+pairs AS (
+  SELECT a.m AS first_merchant, b.m AS second_merchant, count(*) AS shared_trips
+  FROM visits a JOIN visits b
+    ON a.d = b.d AND a.u IS NOT DISTINCT FROM b.u AND a.c IS NOT DISTINCT FROM b.c AND a.m < b.m
+  GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT first_merchant, second_merchant, shared_trips, f.trips AS first_trips, s.trips AS second_trips,
+       shared_trips * (SELECT count(*) FROM (SELECT DISTINCT u, c, d FROM visits)) / (f.trips * s.trips) AS lift
+FROM pairs JOIN n f ON f.m = first_merchant JOIN n s ON s.m = second_merchant
+"""
+
 SPLIT_BY_FRAUD_FLAG_SQL = """
 SELECT *, CASE WHEN "Is_Fraud" = 'Yes' THEN 'fraud' ELSE 'not_fraud' END AS side FROM card_txn
 """

@@ -9,6 +9,8 @@ The same ``start_*`` functions run continuously against Kafka in production.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from swipeflow.operators.compare import require_same_rows
 from swipeflow.operators.sessions import card_sessions
 from swipeflow.operators.transactions import clean_transactions
-from swipeflow.schemas import TOPIC_DELIMITED, TOPIC_JSON, TXN_COLUMNS, text_struct
+from swipeflow.schemas import REPORT_COLUMNS, TOPIC_DELIMITED, TOPIC_JSON, TXN_COLUMNS, text_struct
 from swipeflow.session import fresh_dir, table_path
 from swipeflow.sinks.lakes import start_parquet_stream
 from swipeflow.sinks.results import read_result_log, start_result_log
 from swipeflow.sinks.topics import json_messages, publish_to_files
 from swipeflow.sources.files import LAKE_CSV_OPTIONS, NULL_MARKER, read_headerless, read_lake, read_table
-from swipeflow.sources.topics import TopicSource, table_topic, stream_messages
-from swipeflow.streaming import alerts, feeds, merchant_risk, monitors, replays
+from swipeflow.sources.topics import TopicSource, read_messages, stream_messages, table_topic
+from swipeflow.streaming import alerts, cutover, feeds, merchant_risk, monitors, replays
 
 _FEED_DDL = ", ".join(
     f"`{c}` {'DOUBLE' if c == 'Amount' else 'STRING'}" for c in TXN_COLUMNS[:-1]
@@ -68,6 +70,17 @@ def clean_transactions_keep_unknown(spark: SparkSession, folder: str) -> DataFra
     return _clean(spark, folder, keep_unknown=True, partitioned=False)
 
 
+def stream_cutover(spark: SparkSession, folder: str,
+                   moment: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Clean report rows written by two runs, the second on a new checkpoint from the offsets of ``moment`` on."""
+    work = fresh_dir(spark, "cutover")
+    source = table_topic(folder, topics=(TOPIC_JSON,))
+    offsets = cutover.offsets_at(read_messages(spark, source), moment)
+    for run in (1, 2):
+        drain(cutover.start_cutover_run(spark, source, offsets, run, f"{work}/lake", f"{work}/checkpoint-{run}", "availableNow"))
+    return cutover.read_cutover_lake(spark, f"{work}/lake").select("partition", "offset", *REPORT_COLUMNS, "run")
+
+
 def delimited_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-column headerless feed built from the delimited topic."""
     work = fresh_dir(spark, "delimited-feed")
@@ -293,6 +306,14 @@ CLEAN_TRANSACTIONS_KEEP_UNKNOWN_SQL = f"""
 FROM ({_DECODED}) WHERE "Is_Fraud" = 'No' OR "Is_Fraud" IS NULL
 """
 
+STREAM_CUTOVER_SQL = f"""
+WITH d AS ({_DECODED}),
+s AS (SELECT "partition", min("offset") AS start FROM d WHERE "timestamp" >= '2026-03-05' GROUP BY 1)
+SELECT "partition", "offset", {_CLEAN_SELECT.strip().removeprefix("SELECT")},
+       CASE WHEN "offset" >= start THEN 2 ELSE 1 END AS run
+FROM d LEFT JOIN s USING ("partition") WHERE "Is_Fraud" = 'No'
+"""
+
 FRAUD_FEED_SQL = f"""
 SELECT {", ".join(f'"{c}"' for c in _KEYS)} FROM ({_DECODED}) WHERE "Is_Fraud" = 'Yes'
 """
