@@ -1,8 +1,8 @@
 """A quality classifier co-trained on two views of each document.
 
-One classifier sees only the text's content, as shares of symbols, capitals,
-repeated words and lines; the other only its metadata: language, source and
-length.  Both start from the labelled documents.  In every round each labels
+One classifier sees only the text's content: which words it holds, and shares
+of symbols, capitals, repeated words and lines.  The other sees only its
+metadata: language, source and length.  Both start from the labelled documents.  In every round each labels
 the unlabelled documents that it is sure of, and the other learns from these
 too.  A fold of labelled documents that neither has seen then calibrates and
 combines the two views into one probability, given to every document.
@@ -19,7 +19,7 @@ kept.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ ROUNDS = 2
 SURE = 0.98
 FOLDS = 5
 METADATA_SLOTS = 256
+#: Slots that lower-cased words are hashed into.
+WORD_SLOTS = 4096
 CONTENT = ("symbols", "capitals", "digits", "marks", "word_length", "distinct_words", "distinct_lines")
 
 
@@ -43,7 +45,7 @@ def views(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.coalesce("source", F.lit("unknown")).alias("source"),
         F.log1p(F.char_length(content)).alias("length"),
         content.alias("text"),
-        blank_split_words(content).alias("words"),
+        blank_split_words(F.lower(content)).alias("words"),
         F.split(content, "\n").alias("lines"),
     )
     n_chars = F.greatest(F.char_length("text"), F.lit(1))
@@ -59,6 +61,7 @@ def views(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         "lang",
         "source",
         "length",
+        "words",
         share("[#*$%&|<>]").alias("symbols"),
         share(r"\p{Lu}").alias("capitals"),
         share("[0-9]").alias("digits"),
@@ -68,14 +71,21 @@ def views(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         distinct("lines").alias("distinct_lines"),
     )
     hasher = FeatureHasher(inputCols=["lang", "source", "length"], outputCol="metadata", numFeatures=METADATA_SLOTS)
-    assembler = VectorAssembler(inputCols=list(CONTENT), outputCol="content")
-    return assembler.transform(hasher.transform(measured)).select("doc_id", "content", "metadata")
+    present = HashingTF(inputCol="words", outputCol="vocabulary", numFeatures=WORD_SLOTS, binary=True)
+    assembler = VectorAssembler(inputCols=[*CONTENT, "vocabulary"], outputCol="content")
+    return assembler.transform(present.transform(hasher.transform(measured))).select("doc_id", "content", "metadata")
 
 
 def fit(rows: DataFrame, features: str, label: Column) -> object:
-    """A logistic regression of one view on the rows that have a label."""
+    """A logistic regression of one view on the rows that have a label.
+
+    Words are kept on their own scale: blown up to equal spread, rare ones
+    would count most, and few labels say little about them.
+    """
+    wordy = features == "content"
     estimator = LogisticRegression(
-        featuresCol=features, labelCol="target", probabilityCol="p", rawPredictionCol="raw", maxIter=20, regParam=1e-4
+        featuresCol=features, labelCol="target", probabilityCol="p", rawPredictionCol="raw", maxIter=20,
+        regParam=1e-3 if wordy else 1e-4, standardization=not wordy,
     )
     return estimator.fit(rows.select(features, label.cast("double").alias("target")).where("target is not null"))
 

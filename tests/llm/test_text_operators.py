@@ -270,6 +270,17 @@ def test_co_trained_scores_separate_held_out_documents(spark):
     assert all(r["kept"] for r in quality_classifier.score(documents, labels.limit(0)).collect())
 
 
+def test_classifier_tells_texts_apart_by_their_words(spark):
+    # Texts made up for the test: good and bad ones have words of the same lengths and share their metadata.
+    rng = random.Random(3)
+    good, bad = "river stone under night paper".split(), "casino bonus prize click lucky".split()
+    rows = [(i, " ".join(rng.choices(good if i % 3 else bad, k=4) + rng.choices("about there which those".split(), k=6))) for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)], "doc_id long, quality int")
+    found = {r["doc_id"]: r["content_score"] for r in quality_classifier.score(documents, labels).collect()}
+    assert sum((found[i] >= 0.5) == (i % 3 > 0) for i in range(150, 300)) >= 145
+
+
 def test_pages_with_stray_tags_titles_and_open_comments(spark):
     article = "<article><p>" + "The bridge opened in May, and many people came. " * 12 + "</p></article>"
     pages = {
