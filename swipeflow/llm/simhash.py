@@ -19,6 +19,10 @@ members linked to one of them, never all pairs.  Components over all groups
 follow by repeatedly linking neighbours to the smallest one; every round is
 written to the shared checkpoint folder.
 
+Joins ask for a sorted merge: the planner judges tables by the size of their
+files, which hides how many rows a compressed or exploded table has, and a
+table that it broadcasts passes through the driver whole.
+
 Defined results: null and empty texts have fingerprint zero and are linked
 like any other; rows that share an id count as one document; a null id is
 ignored when groups are linked, and its row gets the component of its
@@ -163,7 +167,7 @@ def close_links(codes: DataFrame, max_bits: int) -> DataFrame:
     own = F.pmod(F.xxhash64("code"), chunks)
     others = F.filter(F.sequence(F.lit(0).cast("long"), chunks - 1), lambda j: (j != F.col("own")) | (F.col("n") <= TILE))
     met = (
-        keyed.join(sizes, ["choice", "shared"])
+        keyed.join(sizes.hint("merge"), ["choice", "shared"])
         .withColumn("own", own)
         .withColumn("other", F.explode(others))
         .groupBy("choice", "shared", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))

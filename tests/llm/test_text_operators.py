@@ -216,6 +216,11 @@ def test_large_groups_are_searched_in_chunks(spark, monkeypatch):
     assert {i for i in roots if roots[i] == 0} == close - {0}
 
 
+def test_fingerprints_do_not_pass_through_the_driver(spark):
+    codes = spark.range(50).selectExpr("id AS code", "id")
+    assert "Broadcast" not in simhash.close_links(codes, 4)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_bytes_match_a_plain_search(documents, texts):
     found = {r["doc_id"]: r for r in repeated_text.remove_repeats(documents).collect()}
     first: dict[bytes, int] = {}
