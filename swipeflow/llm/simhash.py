@@ -207,14 +207,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
         lowest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
         upward = (
-            both.join(lowest, "high")
+            both.join(lowest.hint("merge"), "high")
             .where(F.col("low") > F.col("high"))
             .select(F.col("low").alias("high"), F.col("least").alias("low"))
             .distinct()
         )
         lowest = upward.groupBy("high").agg(F.min("low").alias("least"))
         downward = (
-            upward.join(lowest, "high")
+            upward.join(lowest.hint("merge"), "high")
             .where(F.col("low") != F.col("least"))
             .select(F.col("low").alias("high"), F.col("least").alias("low"))
         )
@@ -242,15 +242,15 @@ def components(
         .select("doc_id")
     )
     ties = (
-        marked.join(repeated, "doc_id")
-        .join(codes, "code")
+        marked.join(repeated.hint("merge"), "doc_id")
+        .join(codes.hint("merge"), "code")
         .select(F.greatest("doc_id", "id").alias("high"), F.least("doc_id", "id").alias("low"))
     )
     roots = smallest_reachable(close_links(codes, max_bits).unionByName(ties))
-    by_code = codes.join(roots, codes["id"] == roots["high"], "left").select(
+    by_code = codes.join(roots.hint("merge"), codes["id"] == roots["high"], "left").select(
         "code", F.coalesce("low", "id").alias("component_id")
     )
-    return marked.join(by_code, "code", "left").select("doc_id", "code", "component_id")
+    return marked.join(by_code.hint("merge"), "code", "left").select("doc_id", "code", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
