@@ -4,6 +4,7 @@ import pytest
 
 from swipeflow.operators import messages as msg_ops
 from swipeflow.operators import quality
+from swipeflow.operators.fraud_features import fraud_features
 from swipeflow.operators.report import lines_of_period
 from swipeflow.plans import card_reports, cleaning, message_reports
 from swipeflow.streaming import feeds
@@ -67,3 +68,11 @@ def test_payloads_are_parsed_once_per_projection(spark, small):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         parses = plan.count("from_json(") + plan.count("from_csv(")
         assert parses <= 2, plan
+
+
+def test_card_histories_do_not_pass_through_the_driver(spark):
+    rows = spark.range(50).selectExpr(
+        "string(id) AS User", "'0' AS Card", "'m' AS Merchant_Name", "'2002' AS Year", "'9' AS Month", "'1' AS Day",
+        "'6:21' AS Time", "'$1.00' AS Amount", "'No' AS Is_Fraud",
+    )
+    assert "Broadcast" not in _plan(fraud_features(rows))
