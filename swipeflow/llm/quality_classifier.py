@@ -114,7 +114,7 @@ def score(
     known = (
         labels.where("quality in (0, 1)").groupBy(F.col(doc_id).alias("doc_id")).agg(F.max("quality").alias("quality"))
     )
-    rows = staged(views(documents, doc_id, text).join(known, "doc_id", "left"), "quality-views")
+    rows = staged(views(documents, doc_id, text).join(known.hint("merge"), "doc_id", "left"), "quality-views")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)) == 0
     taught = F.when(~held_out, F.col("quality"))
     classes = rows.where("quality is not null").groupBy(held_out.alias("held_out")).agg(F.count_distinct("quality").alias("n"))
