@@ -56,3 +56,15 @@ def test_pairs_of_merchants_on_small_trips(spark):
                                  "User string, Card string, Year string, Month string, Day string, Merchant_Name string")
     assert rows_of_spark(merchants_used_together(rows, min_shared=3)) == [
         (("v", "a"), ("v", "b"), ("v", 3), ("v", 3), ("v", 3), ("f", 4 / 3))]
+
+
+def test_pairs_of_long_trips_are_counted_where_they_are_spelled_out(spark):
+    # Card uses made up for the test: ten cards that visit the same 40 merchants, and a merchant that only nine visit.
+    uses = [(str(u), f"m{m:02d}") for u in range(10) for m in range(40)] + [(str(u), "z") for u in range(9)]
+    rows = spark.createDataFrame([(u, "0", "2003", "1", "2", m) for u, m in uses],
+                                 "User string, Card string, Year string, Month string, Day string, Merchant_Name string")
+    found = merchants_used_together(rows)
+    names = [f"m{m:02d}" for m in range(40)]
+    assert sorted(tuple(r) for r in found.collect()) == [(a, b, 10, 10, 10, 1.0) for a in names for b in names if a < b]
+    above_pairs = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Exchange hashpartitioning" not in above_pairs
