@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeflow.functions.fields import int_field
-from swipeflow.operators.fraud_model import labelled, score, train_fraud_model
+from swipeflow.operators.fraud_model import fit_classifier, labelled, score_features, with_features
+from swipeflow.session import fresh_dir
 
 #: Scores are counted in so many bins at a time.
 BINS = 1024
@@ -49,20 +50,25 @@ def backtest(transactions: DataFrame, scores: str) -> DataFrame:
     null where the month or its past lacks frauds or legitimate rows.  Every
     scored row goes to ``scores``, in a folder per month, so that the figures
     can be checked.  The months are tested one after the other, each by all
-    tasks.
+    tasks.  Features are worked out once and stored by month, as most months
+    are read for every later one.
     """
     spark, year, month = transactions.sparkSession, F.trim("Year").rlike(r"^[0-9]{4}\z"), int_field("Month")
     number = int_field("Year") * 12 + month - 1
     rows = labelled(transactions.where(year & month.between(1, 12))).withColumn("month_number", number)
+    stored = f"{fresh_dir(spark, 'backtest-features')}/rows"
+    featured = with_features(rows)
+    featured.write.partitionBy("month_number").parquet(stored)
+    rows = spark.read.schema(featured.schema).parquet(stored)
     months = rows.groupBy("month_number").agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("frauds")).collect()
     results, past, past_frauds = [], 0, 0
     for tested in sorted(months, key=lambda m: m["month_number"]):
         n, frauds = tested["n"], tested["frauds"]
         figures = (None, None)
         if 0 < frauds < n and 0 < past_frauds < past:
-            model = train_fraud_model(rows.where(F.col("month_number") < tested["month_number"]))
+            model = fit_classifier(rows.where(F.col("month_number") < tested["month_number"]))
             folder = f"{scores}/month_number={tested['month_number']}"
-            score(model, rows.where(F.col("month_number") == tested["month_number"])).drop("month_number").write.parquet(folder)
+            score_features(model, rows.where(F.col("month_number") == tested["month_number"])).drop("month_number").write.parquet(folder)
             scored = spark.read.parquet(folder).select("label", "score")
             exact = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
             figures = (exact.evaluate(scored), frauds_on_top(scored, ceil(n / 100)) / frauds)

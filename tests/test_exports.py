@@ -88,3 +88,19 @@ def test_backtest_uses_only_the_past(spark, medium, scratch):
     wins = sum((f > o) + (f == o) / 2 for f in frauds for o in others)
     assert october["auc"] == pytest.approx(wins / len(frauds) / len(others))
     assert (len(scored), len(frauds)) == (october["labelled"], october["frauds"])
+
+
+def test_backtest_reads_every_transaction_once(spark, scratch):
+    # Transactions made up for the test: 40 in each of four months, every fourth flagged.
+    uses = [("2003", str(m), f"${n}.00", "Yes" if n % 4 == 0 else "No") for m in range(1, 5) for n in range(40)]
+    rows = spark.createDataFrame(uses, "Year string, Month string, Amount string, Is_Fraud string").select(
+        "*", *[F.lit("").alias(c) for c in ("Time", "Use_Chip", "Merchant_City", "Merchant_State", "Errors")])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(amount):
+        reads.add(1)
+        return amount
+
+    tested = backtest.backtest(rows.withColumn("Amount", F.udf(counted)("Amount")), f"{scratch}/scores").collect()
+    assert [(r["month"], r["labelled"], r["frauds"]) for r in tested] == [(2, 40, 10), (3, 40, 10), (4, 40, 10)]
+    assert reads.value == len(uses)
