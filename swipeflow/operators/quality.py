@@ -55,8 +55,12 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
     Null equals null here, as in any grouping.  Nothing is removed from the
     source: equal rows may be real repeat purchases.
+
+    Nearly all rows are distinct, so combining them before the shuffle would
+    keep a task's whole share of the input in memory and save nothing.
     """
-    return df.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    spread = df.repartition(*TXN_COLUMNS)
+    return spread.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def profile_columns(df: DataFrame, columns: list[str] = TXN_COLUMNS) -> DataFrame:

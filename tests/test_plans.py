@@ -62,6 +62,13 @@ def test_aggregations_combine_before_the_shuffle(spark, small):
     assert "partial_count" in plan
 
 
+def test_duplicate_rows_are_counted_only_after_the_shuffle(spark, small):
+    plan = _plan(card_reports.duplicate_card_txn(spark, small))
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" in plan
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_payloads_are_parsed_once_per_projection(spark, small):
     msgs = spark.read.parquet(f"{small}/txn_messages.parquet")
     for df in (msg_ops.decode_json_messages(msgs), feeds.fraud_rows(msgs), msg_ops.decode_delimited_messages(msgs)):
